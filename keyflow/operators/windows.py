@@ -119,8 +119,9 @@ def sliding_count(
     never collects in one task.  Gives ``key, window_start, window_end,
     count`` with bounds as UTC wall-clock times.
     """
-    b = time_bucket(F.col(ms), span_ms)
-    base = df.select(F.col(key).alias("_k"), F.col(ms).alias("_ms")).withColumn("_b", b)
+    base = df.select(F.col(key).alias("_k"), F.col(ms).alias("_ms")).withColumn(
+        "_b", time_bucket(F.col("_ms"), span_ms)
+    )
     own = base.withColumn("_own", F.lit(True))
     shifted = base.withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False))
     w = Window.partitionBy("_k", "_b").orderBy("_ms").rangeBetween(-span_ms, 0)
