@@ -29,6 +29,7 @@ def assign_event_time(
     partition_cols: Sequence[str] = ("partition",),
     offset: str = "offset",
     block_size: int = 1 << 20,
+    carry: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``event_ms``/``event_time`` and ``stream_ms``/``stream_time``.
 
@@ -36,7 +37,9 @@ def assign_event_time(
     time in milliseconds, or, when that is null, the greatest event time at
     lower offsets of the same log partition (null if there is none).
     ``stream_time`` is the greatest event time up to and including the row.
-    Input must hold one row per (partition, offset).
+    Input must hold one row per (partition, offset).  ``carry`` (columns
+    ``partition_cols`` and ``carry_ms``) gives each partition's stream time
+    before these rows, as a continuous job keeps it between batches.
     """
     raw = timefn.local_to_utc_millis(F.col(local_time), utc_offset)
     d = df.withColumn("_raw_ms", raw)
@@ -50,6 +53,10 @@ def assign_event_time(
             "stream_ms": ("max", F.col("_raw_ms"), False),
         },
     )
+    if carry is not None:
+        d = d.join(carry, list(partition_cols), "left")
+        d = d.withColumn("_prev_ms", F.greatest(F.col("_prev_ms"), F.col("carry_ms")))
+        d = d.withColumn("stream_ms", F.greatest(F.col("stream_ms"), F.col("carry_ms"))).drop("carry_ms")
     return (
         d.withColumn("event_ms", F.coalesce(F.col("_raw_ms"), F.col("_prev_ms")))
         .withColumn("event_time", timefn.millis_to_ntz(F.col("event_ms")))
