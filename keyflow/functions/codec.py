@@ -28,6 +28,16 @@ LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 _V = "_v"
 
 
+def _parse_once(df: DataFrame, value: str) -> DataFrame:
+    """Add the parsed value as ``_v``, evaluated once per row.
+
+    The parse runs inside a generator, which a later filter on the checks
+    cannot be pushed through; a plain projection would be inlined into
+    every check and re-parse the value each time.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias(_V))
+
+
 def _jtype(v: Column, path: str) -> Column:
     """JSON type name of ``path`` in variant ``v``: null when absent, VOID for null."""
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -90,7 +100,7 @@ def decode_orders(df: DataFrame, value: str = "value", strict: bool = False) ->
     """
     v = F.col(_V)
     time_ok, time_value = _local_datetime(v, "$.orderedDateTime")
-    checked = df.withColumn(_V, F.try_parse_json(F.col(value))).select(
+    checked = _parse_once(df, value).select(
         "*",
         _jtype(v, "$.orderId").alias("_t_id"),
         _jtype(v, "$.locationId").alias("_t_loc"),
@@ -157,8 +167,7 @@ def decode_stores(df: DataFrame, value: str = "value") -> DataFrame:
     )
     for f in ADDRESS_FIELDS:
         fields_ok = fields_ok & _is_string_or_null(_jtype(v, f"$.address.{f}"))
-    parsed = df.withColumn(_V, F.try_parse_json(F.col(value)))
-    out = parsed.select(
+    out = _parse_once(df, value).select(
         "*",
         F.try_variant_get(v, "$.locationId", "string").alias("value_locationId"),
         *[F.try_variant_get(v, f"$.address.{f}", "string").alias(f) for f in ADDRESS_FIELDS],
@@ -180,8 +189,7 @@ def decode_greetings(df: DataFrame, value: str = "value") -> DataFrame:
     """
     v = F.col(_V)
     time_ok, time_value = _local_datetime(v, "$.timeStamp")
-    parsed = df.withColumn(_V, F.try_parse_json(F.col(value)))
-    out = parsed.select(
+    out = _parse_once(df, value).select(
         "*",
         F.struct(
             F.try_variant_get(v, "$.message", "string").alias("message"),

@@ -19,10 +19,19 @@ from keyflow.functions.schemas import ENVELOPE, RECORD_ID
 
 
 def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Read a parquet topic log, optionally only some topics (pushed to the scan)."""
+    """Read a parquet topic log, optionally only some topics (pushed to the scan).
+
+    A log stored in fewer splits than the cluster has cores (a small log in
+    one row group, say) is spread round-robin over the cores, because
+    decoding is CPU-bound; a large log already has enough splits and is
+    read as it lies.
+    """
     df = spark.read.schema(ENVELOPE).parquet(path)
     if topics is not None:
         df = df.filter(F.col("topic").isin(*list(topics)))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     return df
 
 
@@ -79,9 +88,15 @@ def from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(df: DataFrame, ids: Iterable[str] = RECORD_ID) -> DataFrame:
-    """One row per record: copies of one (topic, partition, offset) are identical."""
-    return df.dropDuplicates(list(ids))
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record.
+
+    Copies of one (topic, partition, offset) are identical in every column,
+    so rows derived from them are too, and a whole-row ``distinct`` (a hash
+    aggregate with map-side reduction) removes them.  Rows must carry the
+    record id or columns that only depend on the record.
+    """
+    return df.distinct()
 
 
 def start_condition(starts: Mapping[int, int], default_start: int = 0) -> Column:
