@@ -104,34 +104,28 @@ def asof_join(
     e = events.withColumn("_k", F.col(key)).withColumn("_t", F.col(event_ms)).withColumn(
         "_b", time_bucket(F.col(event_ms), bucket_ms)
     )
-    # Last table record of each (key, bucket), then carried into later buckets.
-    last_in_bucket = t.groupBy("_k", "_b").agg(F.max("_state").alias("_bstate"))
-    event_buckets = e.select("_k", "_b").distinct().withColumn(
-        "_bstate", F.lit(None).cast(last_in_bucket.schema["_bstate"].dataType)
-    )
-    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        last_in_bucket.unionByName(event_buckets)
-        .groupBy("_k", "_b")
-        .agg(F.max("_bstate").alias("_bstate"))
-        .select("_k", "_b", F.last("_bstate", ignorenulls=True).over(earlier).alias("_carry"))
-    )
-    # Inside a bucket, table rows sort before events of the same instant.
+    # One pass over events and table records together: inside a bucket,
+    # table rows sort before events of the same instant.
     ev_cols = [c for c in e.columns if c not in ("_k", "_t", "_b")]
-    tagged_e = e.select("_k", "_t", "_b", F.lit(1).alias("_side"), F.lit(None).cast(
-        t.schema["_state"].dataType).alias("_state"), F.struct(*[F.col(c) for c in ev_cols]).alias("_ev"))
-    tagged_t = t.join(e.select("_k", "_b").distinct(), ["_k", "_b"], "left_semi").select(
-        "_k", "_t", "_b", F.lit(0).alias("_side"), "_state",
-        F.lit(None).cast(tagged_e.schema["_ev"].dataType).alias("_ev"),
+    ev_type = e.select(F.struct(*[F.col(c) for c in ev_cols]).alias("_ev")).schema["_ev"].dataType
+    state_type = t.schema["_state"].dataType
+    tagged_e = e.select(
+        "_k", "_t", "_b", F.lit(1).alias("_side"), F.lit(None).cast(state_type).alias("_state"),
+        F.struct(*[F.col(c) for c in ev_cols]).alias("_ev"),
     )
+    tagged_t = t.select("_k", "_t", "_b", F.lit(0).alias("_side"), "_state", F.lit(None).cast(ev_type).alias("_ev"))
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_state").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    within = (
-        tagged_e.unionByName(tagged_t)
-        .withColumn("_in", F.last("_state", ignorenulls=True).over(w))
-        .filter(F.col("_side") == 1)
+    both = tagged_e.unionByName(tagged_t).withColumn("_in", F.last("_state", ignorenulls=True).over(w))
+    # The last table record of each bucket, carried into later buckets.  It is
+    # taken from the windowed rows, already clustered by (key, bucket), so
+    # events are read once and the two uses share one exchange.
+    earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = both.groupBy("_k", "_b").agg(F.max("_state").alias("_bstate")).select(
+        "_k", "_b", F.last("_bstate", ignorenulls=True).over(earlier).alias("_carry")
     )
+    within = both.filter(F.col("_side") == 1)
     resolved = within.join(carry, ["_k", "_b"], "inner").withColumn(
         "_force", F.coalesce(F.col("_in"), F.col("_carry"))
     )

@@ -63,7 +63,10 @@ def cumulative(
     for name, (kind, col, exclusive) in aggs.items():
         frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         d = d.withColumn(f"_in_{name}", _KINDS[kind](col).over(frame))
-    per_bucket = df.withColumn(_BUCKET, bucket).groupBy(*keys, _BUCKET).agg(
+    # The per-bucket table is taken from the windowed rows, which are already
+    # clustered by (keys, bucket): no new shuffle, and both uses of ``d`` share
+    # one exchange, so the input is computed once.
+    per_bucket = d.groupBy(*keys, _BUCKET).agg(
         *[_KINDS[kind](col).alias(f"_bt_{name}") for name, (kind, col, _) in aggs.items()]
     )
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

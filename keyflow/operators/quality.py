@@ -47,23 +47,18 @@ def error_budget(
     null when the partition stays within budget.  Partitions without bad
     records appear with a count of 0.  Input holds one row per record.
     """
-    partitions = decoded.select("partition").distinct()
-    bad_rows = bad(decoded, error).select("partition", "offset")
+    is_bad = F.col(error).isNotNull()
+    rows = decoded.select("partition", "offset", is_bad.alias("_bad"))
     numbered = cumulative(
-        bad_rows,
+        rows,
         ["partition"],
         [F.col("offset")],
         offset_block("offset", block_size),
-        {"_n": ("sum", F.lit(1).cast("bigint"), False)},
-    )
-    per_partition = numbered.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("bad_count"),
-        F.min(F.when(F.col("_n") == budget + 1, F.col("offset"))).alias("failing_offset"),
+        {"_n": ("sum", F.col("_bad").cast("bigint"), False)},
     )
-    return partitions.join(per_partition, "partition", "left").select(
-        "partition",
-        F.coalesce(F.col("bad_count"), F.lit(0)).cast("bigint").alias("bad_count"),
-        F.col("failing_offset").cast("bigint").alias("failing_offset"),
+    return numbered.groupBy("partition").agg(
+        F.count(F.when(F.col("_bad"), 1)).cast("bigint").alias("bad_count"),
+        F.min(F.when(F.col("_bad") & (F.col("_n") == budget + 1), F.col("offset"))).cast("bigint").alias("failing_offset"),
     )
 
 
