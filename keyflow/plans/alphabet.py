@@ -70,7 +70,7 @@ def interval_join_full(spark: SparkSession, log_dir: str) -> DataFrame:
     return interval_join(spark, log_dir, "full")
 
 
-def stream_table_join(spark: SparkSession, log_dir: str, how: str = "inner", bucket_ms: int = 3_600_000) -> DataFrame:
+def stream_table_join(spark: SparkSession, log_dir: str, how: str = "inner", bucket_ms: int = 60_000) -> DataFrame:
     """Each abbreviation with the description in force at its time."""
     events = _side(alphabet_records(spark, log_dir, ABBREVIATIONS_TOPIC), "abbreviation")
     descriptions = alphabet_records(spark, log_dir, DESCRIPTIONS_TOPIC, keep_deletes=True).select(

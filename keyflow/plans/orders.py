@@ -309,7 +309,7 @@ def totals_with_address(totals: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_store_asof(spark: SparkSession, log_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def orders_with_store_asof(spark: SparkSession, log_dir: str, bucket_ms: int = 60_000) -> DataFrame:
     """Each good order with the store record in force when it arrived (left join)."""
     orders = good_orders(spark, log_dir, ["partition", "offset", "timestamp", "locationId", "finalAmount"])
     orders = orders.withColumn("_ms", timefn.instant_to_millis("timestamp"))

@@ -69,7 +69,7 @@ def _merge_joined(left, right):
     )
 
 
-def fold_words_joined(spark: SparkSession, log_dir: str, bucket_ms: int = 3_600_000) -> DataFrame:
+def fold_words_joined(spark: SparkSession, log_dir: str, bucket_ms: int = 60_000) -> DataFrame:
     """Each key's words joined by ``-`` in log order (a fold with a hyphen-joining step)."""
     return aggregates.fold_by_key(
         word_records(spark, log_dir),

@@ -57,6 +57,90 @@ def good_order_stream(spark: SparkSession, source: str, dedupe: bool = True, max
     return _dedupe(good, dedupe)
 
 
+# ---- ingest with dead letters and an error budget -------------------------------------
+
+
+class IngestState:
+    """Output folders of the continuous ingest job, all written per batch id."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.bad_counts = UpsertTable(f"{self.path}/bad_counts", ["partition"])
+
+    def orders(self, spark: SparkSession) -> DataFrame:
+        return self._committed(spark, "orders")
+
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
+        return self._committed(spark, "dead_letters")
+
+    def _committed(self, spark: SparkSession, name: str) -> DataFrame:
+        done = self.bad_counts.batches(spark)
+        rows = spark.read.parquet(f"{self.path}/{name}")
+        if done is None:
+            return rows.limit(0).drop("batch_id")
+        return rows.join(done.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
+
+    def process(self, batch: DataFrame, batch_id: int, budget: int | None = 10) -> None:
+        """Decode one batch, write good orders and dead letters, and apply the error budget.
+
+        Bad-record counts per partition are kept across batches and
+        restarts.  With a ``budget``, the batch fails (and writes nothing)
+        when a partition's bad records would exceed it; the error names the
+        offset of the first record past the budget.
+        """
+        spark = batch.sparkSession
+        decoded = codec.decode_orders(batch).persist()
+        before = self.bad_counts.read(spark, before=batch_id)
+        bad_rows = quality.bad(decoded).select("partition", "offset")
+        counts = bad_rows.groupBy("partition").agg(F.count(F.lit(1)).alias("batch_bad"))
+        if before is not None:
+            counts = counts.join(before, "partition", "full").select(
+                "partition",
+                F.coalesce("batch_bad", F.lit(0)).alias("batch_bad"),
+                F.coalesce("bad_count", F.lit(0)).alias("_before"),
+            )
+        else:
+            counts = counts.withColumn("_before", F.lit(0).cast("bigint"))
+        if budget is not None:
+            from pyspark.sql import Window
+
+            nth = F.row_number().over(Window.partitionBy("partition").orderBy("offset"))
+            failing = (
+                bad_rows.withColumn("_n", nth)
+                .join(counts.select("partition", "_before"), "partition", "left")
+                .filter(F.coalesce("_before", F.lit(0)) + F.col("_n") == budget + 1)
+                .select("partition", "offset")
+                .take(1)
+            )
+            if failing:
+                decoded.unpersist()
+                p, o = failing[0]
+                raise RuntimeError(f"error budget exhausted in partition {p} at offset {o}")
+        good = quality.good(decoded).select(*order_plans.ORDER_COLUMNS)
+        good.write.mode("overwrite").parquet(f"{self.path}/orders/batch_id={int(batch_id)}")
+        quality.dead_letters(decoded).write.mode("overwrite").parquet(
+            f"{self.path}/dead_letters/batch_id={int(batch_id)}"
+        )
+        totals = counts.select("partition", (F.col("batch_bad") + F.col("_before")).alias("bad_count"))
+        self.bad_counts.write_batch(totals, batch_id)
+        decoded.unpersist()
+
+
+def start_ingest_orders(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, budget: int | None = 10,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Continuously decode the orders log into typed orders and dead letters.
+
+    Each batch's outputs are written under its batch id, so a retried batch
+    overwrites its own folders and leaves one copy; the batch's bad-count
+    update commits it.  ``budget=None`` only counts bad records.
+    """
+    stream = _dedupe(logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger), True)
+    state = IngestState(out_path)
+    return _start(stream, checkpoint, trigger, mode="append", foreach_batch=lambda df, bid: state.process(df, bid, budget))
+
+
 # ---- order totals -------------------------------------------------------------------
 
 

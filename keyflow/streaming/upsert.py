@@ -56,7 +56,7 @@ class UpsertTable:
         wanted = commits if start is None else commits.filter(F.col("batch_id") >= start)
         wanted = wanted.select("batch_id")
         data = spark.read.parquet(f"{self.path}/data")
-        return data.join(F.broadcast(wanted), "batch_id", "left_semi")
+        return data.join(wanted, "batch_id", "left_semi")
 
     def read(self, spark: SparkSession, before: int | None = None, keep_deleted: bool = False) -> DataFrame | None:
         """The current table: per key the latest row of committed batches, deletes removed."""
