@@ -18,12 +18,22 @@ WINDOW_MS = 30_000
 SLIDING_SPAN_MS = 5_000
 
 
-def word_records(spark: SparkSession, log_dir: str, keep_deletes: bool = False) -> DataFrame:
-    """One row per word record with a key (and, unless ``keep_deletes``, a value)."""
+ALL = ("topic", "partition", "offset", "timestamp", "key", "value")
+
+
+def word_records(
+    spark: SparkSession, log_dir: str, keep_deletes: bool = False, columns=ALL
+) -> DataFrame:
+    """One row per word record with a key (and, unless ``keep_deletes``, a value).
+
+    Only ``columns`` (plus the record id) are carried through the
+    de-duplicating shuffle.
+    """
     rows = logs.read_log(spark, f"{log_dir}/word_log.parquet").filter(F.col("key").isNotNull())
     if not keep_deletes:
         rows = rows.filter(F.col("value").isNotNull())
-    return logs.distinct_records(rows)
+    cols = list(dict.fromkeys(["topic", "partition", "offset", *columns]))
+    return logs.distinct_records(rows.select(*cols))
 
 
 def word_table_job(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -39,18 +49,18 @@ def word_table_changes(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Number of word records per key, repeats included."""
-    return aggregates.count_by_key(word_records(spark, log_dir), ["key"])
+    return aggregates.count_by_key(word_records(spark, log_dir, columns=["key"]), ["key"])
 
 
 def word_aggregates_job(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per key, the sorted distinct words and the number of records."""
-    return aggregates.distinct_values(word_records(spark, log_dir))
+    return aggregates.distinct_values(word_records(spark, log_dir, columns=["key", "value"]))
 
 
 def word_count_changelog(spark: SparkSession, log_dir: str, bucket_ms: int = 60_000) -> DataFrame:
     """Running count of each key after every record, in (timestamp, partition, offset) order."""
     running = aggregates.running_aggregates(
-        word_records(spark, log_dir),
+        word_records(spark, log_dir, columns=["timestamp", "key"]),
         ["key"],
         timefn.instant_to_millis("timestamp"),
         {"running_count": ("sum", F.lit(1).cast("bigint"))},
@@ -85,7 +95,7 @@ def fold_words_joined(spark: SparkSession, log_dir: str, bucket_ms: int = 60_000
 def word_tumbling_count(spark: SparkSession, log_dir: str, size_ms: int = WINDOW_MS) -> DataFrame:
     """Records per key and epoch-aligned tumbling window of record time."""
     return windows.tumbling(
-        word_records(spark, log_dir),
+        word_records(spark, log_dir, columns=["timestamp", "key"]),
         ["key"],
         timefn.instant_to_millis("timestamp"),
         size_ms,
@@ -105,5 +115,7 @@ def word_window_job(spark: SparkSession, log_dir: str, size_ms: int = WINDOW_MS,
 
 def word_sliding_count(spark: SparkSession, log_dir: str, span_ms: int = SLIDING_SPAN_MS) -> DataFrame:
     """For each key and distinct record time t, the key's records in [t - span, t]."""
-    rows = word_records(spark, log_dir).withColumn("_ms", timefn.instant_to_millis("timestamp"))
+    rows = word_records(spark, log_dir, columns=["timestamp", "key"]).withColumn(
+        "_ms", timefn.instant_to_millis("timestamp")
+    )
     return windows.sliding_count(rows, "key", "_ms", span_ms)
