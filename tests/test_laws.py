@@ -24,7 +24,9 @@ def test_encoding_then_decoding_gives_the_same_order(spark, log_dir):
     again = codec.decode_orders(encoded).filter(F.col("error").isNull())
     cols = ["partition", "offset", "orderId", "locationId", "finalAmount", "orderType", "orderLineItems", "orderedDateTime"]
     assert spark_rows(again.select(*cols)) == spark_rows(typed.select(*cols))
-    keys = encoded.join(typed, ["partition", "offset"]).filter(F.col("key") != F.col("orderId").cast("string"))
+    keys = encoded.join(typed.select("partition", "offset", "orderId"), ["partition", "offset"]).filter(
+        F.col("key") != F.col("orderId").cast("string")
+    )
     assert keys.count() == 0
 
 
