@@ -35,6 +35,29 @@ REFERENCED = (
     "stream_table_join_left",
     "table_table_join",
     "greetings_uppercase_job",
+    "orders_count_all",
+    "orders_count_by_type",
+    "orders_count_by_location",
+    "revenue_by_type",
+    "revenue_all",
+    "window_count_all",
+    "window_count_by_type",
+    "window_count_range",
+    "window_revenue_by_type",
+    "localize_window_bounds",
+    "rekey_orders_by_store",
+    "split_orders_by_type",
+    "print_labeled_orders",
+    "dead_letter_orders",
+    "read_orders_from_offsets",
+    "split_unwritable",
+    "merge_greetings",
+    "word_table_changes",
+    "store_changes",
+    "orders_with_store_asof",
+    "interval_join_left",
+    "word_window_job",
+    "stream_table_join_inner",
 )
 
 
