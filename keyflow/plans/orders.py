@@ -194,6 +194,11 @@ def print_labeled_orders(spark: SparkSession, log_dir: str, label: str = "orders
     return transforms.labeled_lines(rows, label).select("partition", "offset", "line")
 
 
+def print_labeled_orders_job(spark: SparkSession, log_dir: str, out_path: str, label: str = "orders") -> None:
+    """Write the labeled lines of the re-keyed orders stream to a text sink."""
+    sinks.write_text(print_labeled_orders(spark, log_dir, label), out_path)
+
+
 def encode_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     """Good orders turned back into keyed JSON records in the source's text form."""
     rows = codec.encode_orders(good_orders(spark, log_dir))

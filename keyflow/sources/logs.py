@@ -29,10 +29,12 @@ def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None
     df = spark.read.schema(ENVELOPE).parquet(path)
     if topics is not None:
         df = df.filter(F.col("topic").isin(*list(topics)))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_log_stream(

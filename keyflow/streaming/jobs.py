@@ -288,27 +288,45 @@ def stores_table(path: str) -> UpsertTable:
     return UpsertTable(path, ["locationId"])
 
 
-def start_store_table(
-    spark: SparkSession, source: str, table_path: str, checkpoint: str,
-    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+def start_latest_by_key(
+    rows: DataFrame, key: str, columns, table_path: str, checkpoint: str,
+    trigger: Mapping | None = None, out_key: str | None = None,
 ) -> StreamingQuery:
-    """Keep the stores table current: per key the latest record in (timestamp, partition, offset).
+    """Keep a table of the latest record per key, in (timestamp, partition, offset) order.
 
     The latest record per key is kept in the state store, so a record that
     arrives in a later batch but is older loses, whichever batch it is in.
-    Deleted keys are written as tombstones.
+    A null ``value`` deletes the key; deleted keys are written as tombstones.
     """
-    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    rows = codec.decode_stores(stream.filter(F.col("key").isNotNull())).filter(F.col("error").isNull())
-    payload = F.struct(*[F.col(c) for c in STORE_VALUE_COLUMNS], F.col("value").isNull().alias(DELETED))
-    latest = rows.groupBy(F.col("key").alias("locationId")).agg(
+    out_key = out_key or key
+    payload = F.struct(*[F.col(c) for c in columns], F.col("value").isNull().alias(DELETED))
+    latest = rows.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(out_key)).agg(
         F.max_by(payload, F.struct("timestamp", "partition", "offset")).alias("_l")
     )
-    out = latest.select("locationId", *[F.col(f"_l.{c}").alias(c) for c in [*STORE_VALUE_COLUMNS, DELETED]])
-    table = stores_table(table_path)
+    out = latest.select(out_key, *[F.col(f"_l.{c}").alias(c) for c in [*columns, DELETED]])
+    table = UpsertTable(table_path, [out_key])
     return _start(out, checkpoint, trigger, foreach_batch=lambda df, bid: table.write_batch(df, bid))
 
 
+def start_store_table(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the stores table current from the stores log; undecodable records are skipped."""
+    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = codec.decode_stores(stream.filter(F.col("key").isNotNull())).filter(F.col("error").isNull())
+    return start_latest_by_key(rows, "key", STORE_VALUE_COLUMNS, table_path, checkpoint, trigger, "locationId")
+
+
+def start_word_table(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the words table (latest word per key, null deletes) current as records arrive."""
+    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return start_latest_by_key(stream, "key", ["value", "partition", "offset"], table_path, checkpoint, trigger)
+
+
 def totals_with_address(spark: SparkSession, totals_path: str, stores_path: str) -> DataFrame:
     """Join the stored totals and the stored stores table at read time."""
     totals = totals_table(totals_path).read(spark)
