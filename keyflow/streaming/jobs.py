@@ -443,3 +443,59 @@ def start_word_windows(
         "count",
     )
     return _start(out, checkpoint, trigger, path=out_path)
+
+
+def _sliding_counts(span_ms: int):
+    """State step for ``applyInPandasWithState``: counts in ``[t - span, t]`` per record time."""
+
+    def step(key, batches, state):
+        import bisect
+
+        import pandas as pd
+
+        kept = list(state.get[0]) if state.exists else []
+        new = sorted(int(t) for pdf in batches for t in pdf["ms"].tolist())
+        if not new:
+            return
+        times = sorted(kept + new)
+        ends = sorted(set(new))
+        counts = [bisect.bisect_right(times, t) - bisect.bisect_left(times, t - span_ms) for t in ends]
+        horizon = times[-1] - span_ms
+        state.update((times[bisect.bisect_left(times, horizon):],))
+        yield pd.DataFrame({"key": [key[0]] * len(ends), "end_ms": ends, "count": counts})
+
+    return step
+
+
+def start_word_sliding_count(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+    span_ms: int = 5_000, delay: str = "1 minute",
+) -> StreamingQuery:
+    """For each word key and record time t, the key's records in ``[t - span, t]``, continuously.
+
+    Per key, the state keeps only the record times within ``span_ms`` of the
+    latest one.  Counts are exact when each key's records arrive in time
+    order; a record older than times already counted is counted for itself
+    but does not revise earlier rows.  The batch ``word_sliding_count`` is
+    exact for any arrival order.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).withWatermark("timestamp", delay)
+    rows = rows.dropDuplicatesWithinWatermark(list(RECORD_ID)).select("key", timefn.instant_to_millis("timestamp").alias("ms"))
+    counted = rows.groupBy("key").applyInPandasWithState(
+        _sliding_counts(span_ms),
+        outputStructType="key string, end_ms long, count long",
+        stateStructType="times array<long>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    out = counted.select(
+        "key",
+        timefn.millis_to_ntz(F.col("end_ms") - F.lit(span_ms)).alias("window_start"),
+        timefn.millis_to_ntz(F.col("end_ms")).alias("window_end"),
+        "count",
+    )
+    return _start(out, checkpoint, trigger, path=out_path)
