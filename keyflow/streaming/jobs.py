@@ -499,3 +499,75 @@ def start_word_sliding_count(
         "count",
     )
     return _start(out, checkpoint, trigger, path=out_path)
+
+
+def start_word_count_changelog(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running record count per word key: each batch appends the keys it changed, with their counts.
+
+    The counts table (``UpsertTable(out_path + "/table", ["key"])``) ends at
+    the batch ``word_counts``; the changelog under ``out_path/changes`` has
+    one row per changed key and batch.
+    """
+    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = _dedupe(stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull()), True)
+    counts = aggregates.count_by_key(rows, ["key"])
+    table = UpsertTable(f"{out_path}/table", ["key"])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").parquet(
+            f"{out_path}/changes/batch_id={int(batch_id)}"
+        )
+        table.write_batch(df, batch_id)
+
+    return _start(counts, checkpoint, trigger, foreach_batch=write)
+
+
+def _fold_step(step, init):
+    """State step for ``applyInPandasWithState``: fold each key's new records in sequence order."""
+
+    def run(key, batches, state):
+        import pandas as pd
+
+        parts = [pdf for pdf in batches]
+        if not parts:
+            return
+        rows = pd.concat(parts).sort_values(["ms", "partition", "offset"])
+        acc = state.get[0] if state.exists else init
+        for v in rows["value"].tolist():
+            acc = step(acc, v)
+        state.update((acc,))
+        yield pd.DataFrame({"key": [key[0]], "folded": [acc]})
+
+    return run
+
+
+def start_fold_words(
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, step=None, init=None,
+    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Fold each word key's values continuously with a Python ``step(acc, value)``.
+
+    The accumulator per key lives in the state store; each batch folds the
+    key's new records in (timestamp, partition, offset) order and upserts the
+    result.  Exact when each key's records arrive in that order.  The
+    default step joins words with a hyphen.
+    """
+    step = step or (lambda acc, v: v if acc is None else f"{acc}-{v}")
+    stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    rows = _dedupe(stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull()), True).select(
+        "key", timefn.instant_to_millis("timestamp").alias("ms"), "partition", "offset", "value"
+    )
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    folded = rows.groupBy("key").applyInPandasWithState(
+        _fold_step(step, init),
+        outputStructType="key string, folded string",
+        stateStructType="acc string",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    table = UpsertTable(out_path, ["key"])
+    return _start(folded, checkpoint, trigger, foreach_batch=lambda df, bid: table.write_batch(df, bid))
