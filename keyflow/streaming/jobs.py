@@ -77,7 +77,7 @@ class IngestState:
         done = self.bad_counts.batches(spark)
         rows = spark.read.parquet(f"{self.path}/{name}")
         if done is None:
-            return rows.limit(0).drop("batch_id")
+            return rows.filter(F.lit(False)).drop("batch_id")
         return rows.join(done.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int, budget: int | None = 10) -> None:
