@@ -35,10 +35,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
+@lru_cache(maxsize=2)
+def _byte_values(spaces: bool) -> np.ndarray:
     values = np.random.default_rng(_SEED).integers(0, 2**64, 256, dtype=np.uint64)
-    values[IS_SPACE] = 0
+    if not spaces:
+        values[IS_SPACE] = 0
     return values
 
 
@@ -91,12 +92,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, spaces: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to the next, without white space unless ``spaces``."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     up, down = powers(len(data))
-    sums = np.add.reduceat(_byte_values()[data] * up[: len(data)], starts)
+    sums = np.add.reduceat(_byte_values(spaces)[data] * up[: len(data)], starts)
     return mix(sums * down[starts])
 
 
