@@ -1,10 +1,13 @@
-"""Arrays of 64-bit values packed into binary columns, for exchanges of many small values."""
+"""Helpers for Arrow batches: packed arrays of 64-bit values, rows, and added columns."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 
 def pack(values: np.ndarray, count: int = 8) -> bytes:
@@ -29,3 +32,16 @@ def record_batch(names: str, rows: list[tuple]) -> pa.RecordBatch:
 
 def bucket_count(df: DataFrame) -> int:
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list], without: tuple[str, ...] = ()) -> DataFrame:
+    """Append columns that ``compute`` makes from each Arrow batch, and leave out those named in ``without``."""
+    new = T.StructType.fromDDL(fields)
+    kept = [f for f in df.schema if f.name not in without]
+    names, old = [f.name for f in kept] + new.fieldNames(), [f.name for f in kept]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*(batch[n] for n in old), *map(pa.array, compute(batch))], names=names)
+
+    return df.mapInArrow(add, T.StructType([*kept, *new]))

@@ -30,9 +30,8 @@ from pyspark.sql import types as T
 
 from keyflow.llm.packed import bucket_count, pack, record_batch, unpack
 from keyflow.llm.storage import small_enough, stored, table
-from keyflow.llm.textbytes import mix, powers, text_slices
+from keyflow.llm.textbytes import prefix_sums, repeats, span_hashes, text_slices
 
-_SEED = 20_240_302
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 _ANCHORS = "bucket int, ranks binary, spans binary, docs binary, starts binary, counts binary"
 _SPANS = "row_key long, start long, windows long, inner boolean, open boolean, bucket long"
@@ -40,37 +39,14 @@ _WINDOWS = "bucket int, ranks binary, docs binary, starts binary, counts binary"
 _RUNS = "row_key long, start long, stop long"
 
 
-def _prefix_sums(data: np.ndarray) -> np.ndarray:
-    values = np.random.default_rng(_SEED).integers(0, 2**64, 256, dtype=np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers(len(data) + 1)[0][: len(data)], out=sums[1:])
-    return sums
-
-
-def _ranks(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprints of the strings from each start to each end."""
-    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
-
-
-def _first_seen(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each value: whether it occurs more than once, and whether this is its first occurrence."""
-    order = np.argsort(values, kind="stable")
-    new = np.ones(len(values), bool)
-    new[1:] = values[order][1:] != values[order][:-1]
-    first, repeated = np.empty_like(new), np.empty_like(new)
-    first[order] = new
-    repeated[order] = ~(new & np.r_[new[1:], True])
-    return repeated, first
-
-
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Of each anchor: its row, rank, first window, number of windows, and the rank of the string that spans them."""
     half, size = length // 2, len(data)
     if size < length:
         return (np.zeros(0, np.int64),) * 5
-    sums = _prefix_sums(data)
+    sums = prefix_sums(data)
     places = np.arange(size - half + 1)
-    ranks = _ranks(sums, places, places + half)
+    ranks = span_hashes(sums, places, places + half)
     least, width, span = (ranks & _HIGH) | places.astype(np.uint64), length - half + 1, 1
     while 2 * span <= width:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
@@ -84,7 +60,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
     counts = np.diff(np.r_[first, len(starts)])
     start = starts[first]
-    return row[first], ranks[anchor[first]], start - offsets[row[first]], counts, _ranks(sums, start, start + counts - 1 + length)
+    return row[first], ranks[anchor[first]], start - offsets[row[first]], counts, span_hashes(sums, start, start + counts - 1 + length)
 
 
 def _bucket(ranks: np.ndarray, buckets: int) -> np.ndarray:
@@ -158,15 +134,15 @@ def _post_windows(length: int):
         for batch in batches:
             keys, spans = batch["row_key"].to_numpy(), batch["spans"].to_pylist()
             for at, data, offsets in text_slices(batch["text"]):
-                sums = _prefix_sums(data)
+                sums = prefix_sums(data)
                 spans_here = [(r, s["start"], s["windows"], s["bucket"]) for r in range(len(offsets) - 1) for s in spans[at + r]]
                 row, start, count, bucket = np.array(spans_here, np.int64).T
                 n = int(count.sum())
                 span = np.repeat(np.arange(len(row)), count)
                 place = np.arange(n) - np.repeat(np.cumsum(count) - count, count) + start[span]
                 begin = place + offsets[row[span]]
-                ranks = _ranks(sums, begin, begin + length)
-                repeated, first = _first_seen(ranks)
+                ranks = span_hashes(sums, begin, begin + length)
+                repeated, first = repeats(ranks)
                 rows = []
                 for kept, known in ((repeated, True), (first, False)):
                     x = np.flatnonzero(kept)
@@ -199,7 +175,7 @@ def _repeated_windows(length: int):
                 posted.append((unpack(ranks), np.repeat(keys, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)))
         if posted:
             ranks, keys, places = (np.concatenate(x) for x in zip(*posted, strict=True))
-            x = np.flatnonzero(_first_seen(ranks)[0])
+            x = np.flatnonzero(repeats(ranks)[0])
             if len(x):
                 first = np.flatnonzero(np.r_[True, (np.diff(keys[x]) != 0) | (np.diff(places[x]) != 1)])
                 last = np.r_[first[1:], len(x)] - 1

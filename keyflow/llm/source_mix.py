@@ -53,12 +53,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     """
     sized = docs.drop("source_size", "target", "copies").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    # The row counts of each source run over buckets; they become expected copies once the small table of targets is joined.
-    ranked = running_total(sized.withColumn("_one", F.lit(1).cast("long")), "source", "_one", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"), F.struct("doc_id", "size"), ["size", "doc_id"], "_rank").drop("_one")
     due = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long")
-    targets = targets.select(F.col("source").alias("_source"), "source_size", "target", due.alias("_due"), F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT)).alias("_offset"))
-    mixed = ranked.join(targets, ranked.source.eqNullSafe(targets["_source"]))
-    return mixed.withColumn("copies", F.expr(f"(_rank * _due + _offset) div {UNIT} - ((_rank - 1) * _due + _offset) div {UNIT}")).drop("_rank", "_due", "_offset", "_source")
+    targets = targets.withColumns({"_due": due, "_offset": F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT))})
+    size_class = F.floor(8 * F.log2(F.col("size") + 1)).cast("int")
+    one = sized.withColumn("_one", F.lit(1).cast("long"))
+    mixed = running_total(one, "source", "_one", size_class, F.struct("doc_id", "size"), ["size", "doc_id"], "_rank", targets)
+    copies = F.expr(f"(_rank * _due + _offset) div {UNIT} - ((_rank - 1) * _due + _offset) div {UNIT}")
+    return mixed.withColumn("copies", copies).drop("_one", "_rank", "_due", "_offset")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -126,3 +126,26 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
             else:
                 hashes = np.zeros(0, np.uint64)
             yield row + i, hashes
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hashes`` takes the hash of any string of ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(True)[data] * powers(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the strings from each start to each end."""
+    return mix((sums[ends] - sums[starts]) * powers(len(sums))[1][starts])
+
+
+def repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value: whether it occurs more than once, and whether this is its first occurrence."""
+    order = np.argsort(values, kind="stable")
+    new = np.ones(len(values), bool)
+    new[1:] = values[order][1:] != values[order][:-1]
+    first, repeated = np.empty_like(new), np.empty_like(new)
+    first[order] = new
+    repeated[order] = ~(new & np.r_[new[1:], True])
+    return repeated, first
