@@ -12,9 +12,10 @@ four steps, all exact:
    hash.  A block stores its ordered sets in a prefix tree; a search carries
    the overlap down shared prefixes and leaves a subtree when the remaining
    lengths can't reach the similarity.  Hot keys are spread over many blocks.
-3. *Rest.*  Links between blocks are found by filtering again, now counting
-   only shingles that occur in another component, and by joining what is left
-   on the first shingles of each set.  Pairs inside a component are skipped.
+3. *Rest.*  Links between components are found by joining the sets on the
+   rarest shingles that components share.  Bit sketches, which bound the
+   difference of two sets, sort most pairs out before whole sets are compared.
+   Pairs inside a component are skipped.
 4. *Components* of all links.
 """
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
@@ -41,7 +42,7 @@ BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 _POSTINGS = "bucket int, hashes binary, docs binary, numbers binary"
 
 
-def _post(ids: list[int], labels: np.ndarray | None, sets: list[np.ndarray], percent: int, buckets: int) -> Iterator[tuple]:
+def _post(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) -> Iterator[tuple]:
     """Rows that tell each bucket of hashes which documents have them, and one that tells what each document needs."""
     docs, sizes = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
     below = np.array([np.searchsorted(s, CUT) for s in sets], np.int64)
@@ -50,32 +51,30 @@ def _post(ids: list[int], labels: np.ndarray | None, sets: list[np.ndarray], per
     sent = np.where(sizes <= SMALL_SET * 100 // percent, sizes, below)
     hashes = np.concatenate([s[:k] for s, k in zip(sets, sent, strict=True)] or [np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(docs)), sent)
-    mine = docs if labels is None else labels
     order = np.argsort(hashes)
     hashes, owner = hashes[order], owner[order]
     shared = np.zeros(len(docs), np.int64)
     if len(hashes):
-        # A hash that two labels of this batch have is counted here, and only its existence is sent on.
+        # A hash that two documents of this batch have is counted here, and only its existence is sent on.
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
         run = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(hashes)]))
-        own = mine[owner]
-        known = (np.maximum.reduceat(own, first) != np.minimum.reduceat(own, first))[run]
+        known = (np.diff(np.r_[first, len(hashes)]) > 1)[run]
         shared += np.bincount(owner[known], minlength=len(docs))
         once = np.zeros(len(hashes), bool)
         once[first] = True
         kept = ~known | once
-        hashes, own, who = hashes[kept], own[kept], np.where(known, -1, docs[owner])[kept]
+        hashes, who = hashes[kept], np.where(known, -1, docs[owner])[kept]
         bucket = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
         low = (hashes >> np.uint64(8)).astype(np.int64) & (2**40 - 1)
         edges = np.searchsorted(bucket, np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(edges)):
             x = slice(edges[b], edges[b + 1])
-            yield int(b), pack(low[x], 5), pack(who[x]), None if labels is None else pack(own[x])
+            yield int(b), pack(low[x], 5), pack(who[x]), None
     yield int(docs[0] % buckets), None, pack(docs), pack(np.concatenate([sizes, shared - need]))
 
 
 def _count_shared(group: pa.Table) -> pa.Table:
-    """For one bucket: per document its number of hashes that occur under another label."""
+    """For one bucket: per document its number of hashes that occur in another."""
     out = []
     posted: list[tuple] = []
     for hashes, docs, numbers in zip(*(group[c].to_pylist() for c in ("hashes", "docs", "numbers")), strict=True):
@@ -84,14 +83,13 @@ def _count_shared(group: pa.Table) -> pa.Table:
             sizes, scores = unpack(numbers).reshape(2, -1)
             out.append((docs, sizes, scores))
         else:
-            posted.append((unpack(hashes, 5), docs, docs if numbers is None else unpack(numbers)))
+            posted.append((unpack(hashes, 5), docs))
     if posted:
-        hashes, docs, labels = (np.concatenate(x) for x in zip(*posted, strict=True))
+        hashes, docs = (np.concatenate(x) for x in zip(*posted, strict=True))
         order = np.argsort(hashes, kind="stable")
-        hashes, docs, labels = hashes[order], docs[order], labels[order]
+        hashes, docs = hashes[order], docs[order]
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        labels = np.where(docs < 0, -1, labels)
-        shared = (np.maximum.reduceat(labels, first) != np.minimum.reduceat(labels, first)) | (np.minimum.reduceat(labels, first) < 0)
+        shared = (np.maximum.reduceat(docs, first) != np.minimum.reduceat(docs, first)) | (np.minimum.reduceat(docs, first) < 0)
         hits = docs[np.repeat(shared, np.diff(np.r_[first, len(hashes)]))]
         docs, counts = np.unique(hits[hits >= 0], return_counts=True)
         out.append((docs, np.zeros(len(docs), np.int64), counts))
@@ -111,7 +109,7 @@ def shingle_postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             found = [s for _, s in shingle_sets(batch["text"], width)]
             if found:
-                yield record_batch(_POSTINGS, list(_post(batch["doc_id"].to_pylist(), None, found, percent, buckets)))
+                yield record_batch(_POSTINGS, list(_post(batch["doc_id"].to_pylist(), found, percent, buckets)))
 
     return docs.select("doc_id", "text").mapInArrow(post, _POSTINGS)
 
@@ -212,14 +210,14 @@ def _block_links(percent: int):
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """Documents' shingle hashes as bytes, with two smallest hashes under different mixes as block keys."""
-    schema = "doc_id long, size long, key_a long, key_b long, hashes binary"
+    schema = "doc_id long, size long, key_a long, key_b long, sketch binary, hashes binary"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch["doc_id"].to_pylist(), []
             for i, s in shingle_sets(batch["text"], width):
                 if len(s):
-                    rows.append((ids[i], len(s), int(s[0].astype(np.int64)), int(mix(s ^ np.uint64(0x5DEECE66D)).min().astype(np.int64)), s.tobytes()))
+                    rows.append((ids[i], len(s), int(s[0].astype(np.int64)), int(mix(s ^ np.uint64(0x5DEECE66D)).min().astype(np.int64)), _sketch(s), s.tobytes()))
                 if len(rows) == 1000:
                     yield record_batch(schema, rows)
                     rows = []
@@ -228,33 +226,55 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
-def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different components."""
-    buckets = bucket_count(sets)
-    labelled = sets.join(components.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left").withColumn("label", F.coalesce("parent", "doc_id"))
+def _sketch(hashes: np.ndarray) -> bytes:
+    """Parities of how many hashes fall on each of 1024 bits; two sets differ in at least as many items as their sketches in bits."""
+    return np.packbits(np.bincount((hashes & np.uint64(1023)).astype(np.int64), minlength=1024) % 2 == 1).tobytes()
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()]
-                yield record_batch(_POSTINGS, list(_post(batch["doc_id"].to_pylist(), batch["label"].to_numpy(), found, percent, buckets)))
 
-    scores = _shared_scores(labelled.select("doc_id", "label", "hashes").mapInArrow(post, _POSTINGS))
-    left = stored(labelled.join(scores.where("score >= 0").select("doc_id"), "doc_id", "left_semi").select("doc_id", "label", "size", "hashes"), "rest")
+def _first_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set that other components share, as many as a link can't miss.
+
+    A link needs ``percent`` of the larger set in common, all of it shingles
+    that occur in both components.  So a set with fewer shared ones has no
+    link, and of the others, rarest first, it is enough to look at those that
+    could all be missing and one more.
+    """
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, label, data in zip(*(batch[c].to_pylist() for c in ("doc_id", "label", "hashes")), strict=True):
                 s = np.frombuffer(data, np.int64)
-                first = s[: len(s) + percent * len(s) // -100 + 1]
-                yield pa.record_batch([first, np.full(len(first), doc), np.full(len(first), label), np.full(len(first), len(s))], names=["hash", "doc_id", "label", "size"])
+                yield pa.record_batch([s, np.full(len(s), doc), np.full(len(s), label), np.full(len(s), len(s))], names=["hash", "doc_id", "label", "size"])
+
+    posted = sets.mapInArrow(items, "hash long, doc_id long, label long, size long")
+    common = posted.groupBy("hash").agg(F.count("*").alias("uses"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("hash", "uses")
+    own = Window.partitionBy("doc_id")
+    ranked = posted.join(common, "hash").withColumns({"shared": F.count("*").over(own), "place": F.row_number().over(own.orderBy("uses", "hash"))})
+    return ranked.where(f"place <= shared - ceil({percent} * size / 100) + 1").select("hash", "doc_id", "label", "size")
 
-    posted = left.mapInArrow(prefixes, "hash long, doc_id long, label long, size long")
-    a, b = posted.alias("a"), posted.alias("b")
+
+def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different components."""
+    labelled = sets.join(components.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left").withColumn("label", F.coalesce("parent", "doc_id"))
+    # Of equal sets, which always share a component, one is enough.
+    one = stored(labelled.withColumn("digest", F.xxhash64("hashes")).dropDuplicates(["label", "digest"]).select("doc_id", "label", "size", "sketch", "hashes"), "distinct-sets")
+    first = _first_shared(one, percent)
+    a, b = first.alias("a"), first.alias("b")
     near = F.expr(f"a.label < b.label and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
     pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & near).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(left.select(F.col("doc_id").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
+
+    def with_sets(pairs: DataFrame, column: str) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(one.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                p, q = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, 16) for c in ("sketch_a", "sketch_b"))
+                both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+                kept = np.bitwise_count(p ^ q).sum(1) * (100 + percent) <= (100 - percent) * both
+                yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(kept))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +286,8 @@ def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
                     rows.append((x, y))
             yield record_batch("a long, b long", rows)
 
-    return pairs.mapInArrow(verify, "a long, b long")
+    likely = with_sets(pairs, "sketch").mapInArrow(alike, "a long, b long")
+    return with_sets(likely, "hashes").mapInArrow(verify, "a long, b long")
 
 
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
