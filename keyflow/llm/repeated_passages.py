@@ -35,6 +35,7 @@ from keyflow.llm.textbytes import prefix_sums, repeats, span_hashes, text_slices
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 _ANCHORS = "bucket int, ranks binary, spans binary, docs binary, starts binary, counts binary"
 _SPANS = "row_key long, start long, windows long, inner boolean, open boolean, bucket long"
+_GATHERED = "row_key long, starts array<long>, windows array<long>, buckets array<long>"
 _WINDOWS = "bucket int, ranks binary, docs binary, starts binary, counts binary"
 _RUNS = "row_key long, start long, stop long"
 
@@ -127,16 +128,27 @@ def _repeated_anchors(group: pa.Table) -> pa.Table:
     return pa.table([np.concatenate(x) for x in zip(*out, strict=True)], names=[f.split()[0] for f in _SPANS.split(", ")])
 
 
+def _gather_spans(group: pa.Table) -> pa.Table:
+    """For a part of the texts: the spans of each, as lists."""
+    keys, *values = (group[c].to_numpy() for c in ("row_key", "start", "windows", "bucket"))
+    order = np.argsort(keys, kind="stable")
+    text = np.flatnonzero(np.r_[True, np.diff(keys[order]) != 0])
+    cuts = pa.array(np.r_[text, len(keys)].astype(np.int32))
+    return pa.table([keys[order][text], *(pa.ListArray.from_arrays(cuts, pa.array(v[order])) for v in values)], names=["row_key", "starts", "windows", "buckets"])
+
+
 def _post_windows(length: int):
     """Send the rank of every window in the batch's open spans, in runs of successive windows."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, spans = batch["row_key"].to_numpy(), batch["spans"].to_pylist()
+            keys, columns = batch["row_key"].to_numpy(), [batch[c].flatten().to_numpy() for c in ("starts", "windows", "buckets")]
+            edges_of = np.r_[0, np.cumsum(batch["starts"].value_lengths().to_numpy())]
             for at, data, offsets in text_slices(batch["text"]):
                 sums = prefix_sums(data)
-                spans_here = [(r, s["start"], s["windows"], s["bucket"]) for r in range(len(offsets) - 1) for s in spans[at + r]]
-                row, start, count, bucket = np.array(spans_here, np.int64).T
+                own = edges_of[at : at + len(offsets)]
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(own))
+                start, count, bucket = (c[own[0] : own[-1]] for c in columns)
                 n = int(count.sum())
                 span = np.repeat(np.arange(len(row)), count)
                 place = np.arange(n) - np.repeat(np.cumsum(count) - count, count) + start[span]
@@ -191,31 +203,42 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     buckets = bucket_count(docs)
     posted = docs.select("row_key", "text").mapInArrow(_post_anchors(length, buckets), _ANCHORS)
     spans = stored(posted.groupBy("bucket").applyInArrow(_repeated_anchors, _SPANS), "repeated-anchors")
-    edges = stored(spans.where("open").groupBy("row_key").agg(F.collect_set(F.struct("start", "windows", "bucket")).alias("spans")), "repeat-edges")
+    part = F.pmod("row_key", F.lit(buckets)).alias("part")
+    edges = spans.where("open").select("row_key", "start", "windows", "bucket").groupBy(part).applyInArrow(_gather_spans, _GATHERED)
+    edges = stored(edges, "repeat-edges")
     open_docs = docs.select("row_key", "text").join(small_enough(edges.select("row_key")), "row_key", "left_semi").join(edges, "row_key")
     windows = open_docs.mapInArrow(_post_windows(length), _WINDOWS).groupBy("bucket").applyInArrow(_repeated_windows(length), _RUNS)
     return spans.where("inner").selectExpr("row_key", "start", f"start + windows - 1 + {length} as stop").union(windows)
 
 
+def _merge_runs(group: pa.Table) -> pa.Table:
+    """For a part of the texts: the maximal runs of each, as lists of starts and stops."""
+    keys, starts, stops = (group[c].to_numpy() for c in ("row_key", "start", "stop"))
+    order = np.lexsort((starts, keys))
+    keys, starts, stops = keys[order], starts[order], stops[order]
+    text = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    # Texts are laid out one after the other, so that the farthest stop so far never reaches into the next text.
+    shift = np.repeat(np.r_[0, np.cumsum(np.maximum.reduceat(stops, text) + 1)[:-1]], np.diff(np.r_[text, len(keys)]))
+    reach = np.maximum.accumulate(stops + shift)
+    first = np.flatnonzero(np.r_[True, (starts + shift)[1:] > reach[:-1]])
+    last = np.r_[first[1:], len(keys)] - 1
+    cuts = pa.array(np.r_[np.searchsorted(first, text), len(first)].astype(np.int32))
+    runs = (pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (starts[first], (reach - shift)[last]))
+    return pa.table([keys[text], *runs], names=["row_key", "starts", "stops"])
+
+
 def _cut(schema: T.StructType):
     """Cut the runs out of ``kept`` and count them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, removed, spans = [], [], []
-            for text, runs in zip(batch["kept"].to_pylist(), batch["runs"].to_pylist(), strict=True):
-                merged: list[list[int]] = []
-                for start, stop in sorted((r["start"], r["stop"]) for r in runs):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(merged[-1][1], stop)
-                    else:
-                        merged.append([start, stop])
-                starts, stops = zip(*merged, strict=True)
+            for text, starts, stops in zip(*(batch[c].to_pylist() for c in ("kept", "starts", "stops")), strict=True):
                 left.append(b"".join(text[a:b] for a, b in zip((0, *stops), (*starts, len(text)), strict=True)))
                 removed.append(len(text) - len(left[-1]))
-                spans.append(len(merged))
+                spans.append(len(starts))
             new = {"kept": pa.array(left, pa.binary()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())}
-            yield pa.record_batch([new.get(n, batch.column(n)) if n in batch.schema.names else new[n] for n in schema.fieldNames()], names=schema.fieldNames())
+            yield pa.record_batch([new[n] if n in new else batch[n] for n in schema.fieldNames()], names=schema.fieldNames())
 
     return cut
 
@@ -230,9 +253,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     a character.  A null text is empty.  Rows are told apart by id and text;
     repeated rows repeat each other's text.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "runs", "row_key")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "starts", "stops", "row_key")
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    runs = stored(repeated_runs(keyed, length).groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("runs")), "repeated-runs")
+    part = F.pmod("row_key", F.lit(bucket_count(docs))).alias("part")
+    merged = repeated_runs(keyed, length).groupBy(part).applyInArrow(_merge_runs, "row_key long, starts array<long>, stops array<long>")
+    runs = stored(merged, "repeated-runs")
     touched = small_enough(runs.select("row_key"))
     kept = keyed.withColumn("kept", F.coalesce(F.col("text").cast("binary"), F.lit(b""))).withColumn("n_bytes", F.length("kept").cast("long"))
     none = F.lit(0).cast("long")

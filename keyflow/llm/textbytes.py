@@ -3,7 +3,7 @@
 Words are maximal runs of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return; since those are ASCII, cutting UTF-8
 bytes gives the same words as cutting characters.  Everything works on slices
-of a few megabytes, so memory follows the longest single text, not the batch.
+of half a megabyte, so memory follows the longest single text, not the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _SEED = 20_240_301
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NEXT_WORD = np.uint64(0xD1342543DE82EF95)
@@ -53,7 +53,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(21, int(size).bit_length()))
+    return _powers(max(20, int(size).bit_length()))
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

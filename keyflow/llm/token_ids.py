@@ -20,7 +20,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: White space beyond ASCII, in UTF-8; texts with it are encoded whole.
 OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
 #: Known words are forgotten when there are so many, so that a worker's memory stays bounded.
-MOST_WORDS = 2_000_000
+MOST_WORDS = 1_000_000
 
 
 class TokenIds:
