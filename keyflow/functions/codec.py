@@ -23,7 +23,7 @@ from keyflow.functions.schemas import (
 )
 
 # A local date-time without zone: yyyy-MM-ddTHH:mm:ss with an optional fraction.
-LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 _V = "_v"
 
@@ -33,9 +33,15 @@ def _parse_once(df: DataFrame, value: str) -> DataFrame:
 
     The parse runs inside a generator, which a later filter on the checks
     cannot be pushed through; a plain projection would be inlined into
-    every check and re-parse the value each time.
+    every check and re-parse the value each time.  The parser ignores what
+    follows a value, so the value is parsed as the first of exactly two array
+    elements, the second an end marker; anything else has no parsed value.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(value)))).alias(_V))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"end"]')))
+    parsed = df.select("*", F.explode(F.array(pair)).alias("_pair"))
+    ended = (F.try_variant_get("_pair", "$[1]", "string") == "end") & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    only = F.when(ended, F.try_variant_get("_pair", "$[0]", "variant"))
+    return parsed.select(*df.columns, F.explode(F.array(only)).alias(_V))
 
 
 def _jtype(v: Column, path: str) -> Column:

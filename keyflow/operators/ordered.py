@@ -55,10 +55,14 @@ def cumulative(
     ``sum``, ``max`` or ``min``; exclusive aggregates stop before the current
     row, inclusive ones include it.  ``bucket`` must never decrease along
     ``order`` within a key; rows with equal order values must not straddle
-    buckets.  Keys must be non-null.
+    buckets.  Rows with a null key or bucket are left out.
     """
     keys = list(keys)
+    # The join below would add this filter to one side only, and the two sides
+    # could then no longer share one exchange.
     d = df.withColumn(_BUCKET, bucket)
+    for key in (*keys, _BUCKET):
+        d = d.filter(F.col(key).isNotNull())
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     for name, (kind, col, exclusive) in aggs.items():
         frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)

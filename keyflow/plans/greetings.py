@@ -17,9 +17,7 @@ def greeting_log(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def merge_greetings(spark: SparkSession, log_dir: str, topics=GREETING_TOPICS) -> DataFrame:
     """Every distinct record of the English and Spanish greeting topics, raw."""
-    rows = greeting_log(spark, log_dir)
-    merged = transforms.merge_streams(*[rows.filter(F.col("topic") == t) for t in topics])
-    return logs.distinct_records(merged)
+    return logs.distinct_records(greeting_log(spark, log_dir).filter(F.col("topic").isin(*topics)))
 
 
 def uppercase_greetings(records: DataFrame) -> DataFrame:

@@ -19,22 +19,11 @@ from keyflow.functions.schemas import ENVELOPE, RECORD_ID
 
 
 def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Read a parquet topic log, optionally only some topics (pushed to the scan).
-
-    A log stored in fewer splits than the cluster has cores (a small log in
-    one row group, say) is spread round-robin over the cores, because
-    decoding is CPU-bound; a large log already has enough splits and is
-    read as it lies.
-    """
+    """Read a parquet topic log, optionally only some topics (pushed to the scan)."""
     df = spark.read.schema(ENVELOPE).parquet(path)
     if topics is not None:
         df = df.filter(F.col("topic").isin(*list(topics)))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df
 
 
 def read_log_stream(

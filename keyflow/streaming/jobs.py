@@ -108,8 +108,9 @@ class IngestState:
             failing = (
                 bad_rows.withColumn("_n", nth)
                 .join(counts.select("partition", "_before"), "partition", "left")
-                .filter(F.coalesce("_before", F.lit(0)) + F.col("_n") == budget + 1)
+                .filter((F.col("_n") <= budget + 1) & (F.coalesce("_before", F.lit(0)) + F.col("_n") > budget))
                 .select("partition", "offset")
+                .orderBy("partition", "offset")
                 .take(1)
             )
             if failing:

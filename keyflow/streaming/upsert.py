@@ -1,8 +1,9 @@
 """A keyed table on plain parquet, upserted one batch at a time.
 
-Each batch writes its changed rows to ``data/batch_id=N`` (overwriting, so a
-replayed batch leaves the same files) and only then records ``N`` under
-``commits``.  Readers take committed batches only and, per key, the row of
+Each attempt at a batch writes its changed rows to a folder of its own under
+``data/batch_id=N`` and only then records that folder under ``commits``, so a
+failed replay leaves what readers see as it was.  Readers take the latest
+recorded attempt of each batch only and, per key, the row of
 the highest batch (or of a caller's order column); rows marked ``_deleted``
 hide the key.  A batch written as a snapshot holds the whole table, so
 readers skip everything older than the latest snapshot; ``compact`` writes
@@ -11,6 +12,8 @@ the current view as such a batch.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,18 +35,25 @@ class UpsertTable:
         """Write ``rows`` (changed keys, with optional ``_deleted``) as batch ``batch_id``."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        rows.write.mode("overwrite").parquet(f"{self.path}/data/batch_id={int(batch_id)}")
+        attempt = f"at-{time.time_ns():020d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/data/batch_id={int(batch_id)}/attempt={attempt}")
         spark = rows.sparkSession
-        mark = spark.createDataFrame([(int(batch_id), bool(snapshot))], "batch_id long, snapshot boolean")
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/id={int(batch_id)}")
+        mark = spark.createDataFrame(
+            [(int(batch_id), attempt, bool(snapshot))], "batch_id long, attempt string, snapshot boolean"
+        )
+        mark.coalesce(1).write.mode("append").parquet(f"{self.path}/commits/id={int(batch_id)}")
 
     # ---- reading -----------------------------------------------------------------
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(f"{self.path}/commits").select("batch_id", "snapshot")
-        except AnalysisException:
+            marks = spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
+        latest = F.max(F.struct("attempt", "snapshot")).alias("mark")
+        return marks.groupBy("batch_id").agg(latest).select("batch_id", "mark.attempt", "mark.snapshot")
 
     def batches(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """All rows of committed batches (below ``before`` if given), from the latest snapshot on."""
@@ -54,9 +64,9 @@ class UpsertTable:
             commits = commits.filter(F.col("batch_id") < int(before))
         start = commits.filter("snapshot").agg(F.max("batch_id")).first()[0]
         wanted = commits if start is None else commits.filter(F.col("batch_id") >= start)
-        wanted = wanted.select("batch_id")
+        wanted = wanted.select("batch_id", "attempt")
         data = spark.read.parquet(f"{self.path}/data")
-        return data.join(wanted, "batch_id", "left_semi")
+        return data.join(wanted, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def read(self, spark: SparkSession, before: int | None = None, keep_deleted: bool = False) -> DataFrame | None:
         """The current table: per key the latest row of committed batches, deletes removed."""
