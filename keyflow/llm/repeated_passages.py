@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from keyflow.llm.packed import bucket_count, pack, record_batch, unpack
 from keyflow.llm.storage import small_enough, stored, table
-from keyflow.llm.textbytes import prefix_sums, repeats, span_hashes, text_slices
+from keyflow.llm.textbytes import mix, prefix_sums, repeats, span_hashes, text_slices
 
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
 _ANCHORS = "bucket int, ranks binary, spans binary, docs binary, starts binary, counts binary"
@@ -65,7 +65,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _bucket(ranks: np.ndarray, buckets: int) -> np.ndarray:
-    return (ranks >> np.uint64(32)).astype(np.int64) * buckets >> 32
+    """A bucket for each anchor; mixed anew, since anchors are those of small rank."""
+    return (mix(ranks) >> np.uint64(32)).astype(np.int64) * buckets >> 32
 
 
 def _judge(ranks: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -102,6 +103,7 @@ def _post_anchors(length: int, buckets: int):
                     state = (bucket * 4 + 2 * inner + (unsure & ~sent))[known]
                     rows.append((int(keys[at] % buckets), None, pack(state), pack(key[known]), pack(starts[known]), pack(counts[known])))
                 sent = np.flatnonzero(sent)
+                sent = sent[np.argsort(bucket[sent], kind="stable")]
                 edges = np.searchsorted(bucket[sent], np.arange(buckets + 1))
                 for b in np.flatnonzero(np.diff(edges)):
                     x = sent[edges[b] : edges[b + 1]]
