@@ -12,10 +12,9 @@ four steps, all exact:
    hash.  A block stores its ordered sets in a prefix tree; a search carries
    the overlap down shared prefixes and leaves a subtree when the remaining
    lengths can't reach the similarity.  Hot keys are spread over many blocks.
-3. *Rest.*  Links between components are found by joining the sets on the
-   rarest shingles that components share.  Bit sketches, which bound the
-   difference of two sets, sort most pairs out before whole sets are compared.
-   Pairs inside a component are skipped.
+3. *Rest.*  Links between components need a common shingle among the rarest
+   that components share.  Documents connected by these form families, and
+   each family is compared whole, part by part, with prefix trees again.
 4. *Components* of all links.
 """
 
@@ -47,7 +46,7 @@ def _post(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) ->
     docs, sizes = np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64)
     below = np.array([np.searchsorted(s, CUT) for s in sets], np.int64)
     least = -(-percent * sizes // 100)
-    need = np.maximum(1, np.where(sizes <= SMALL_SET, sizes, below) - (sizes - least))
+    need = np.where(sizes <= SMALL_SET, sizes, below) - (sizes - least)
     sent = np.where(sizes <= SMALL_SET * 100 // percent, sizes, below)
     hashes = np.concatenate([s[:k] for s, k in zip(sets, sent, strict=True)] or [np.zeros(0, np.uint64)])
     owner = np.repeat(np.arange(len(docs)), sent)
@@ -158,8 +157,11 @@ class PrefixTree:
                         stack.append((child[2], overlap))
 
 
-def link_block(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Edges that connect the components of one block of sets: each document with the smallest id it reaches."""
+def link_block(ids: list[int], sets: list[np.ndarray], percent: int, stored_sets: int | None = None) -> list[tuple[int, int]]:
+    """Edges that connect the components of one block of sets: each document with the smallest id it reaches.
+
+    With ``stored_sets``, the tree holds only so many of the first sets, and only the others look for partners.
+    """
     parent = list(range(len(ids)))
 
     def root(i: int) -> int:
@@ -171,14 +173,15 @@ def link_block(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tup
     for i, s in enumerate(sets):
         parent[i] = equal.setdefault(s.tobytes(), i)
     own = sorted(equal.values())
-    if len(own) > 1:
+    if len(own) > 1 and stored_sets != 0:
         items, places, counts = np.unique(np.concatenate([sets[i] for i in own]), return_inverse=True, return_counts=True)
         rank = np.empty(len(items), np.uint32)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(items))
         cuts = np.cumsum([len(sets[i]) for i in own])[:-1]
         ranked = [np.sort(x) for x in np.split(rank[places], cuts)]
-        tree, marks = PrefixTree(ranked, percent), np.zeros(len(items), bool)
-        for i, query in enumerate(ranked):
+        held = len(own) if stored_sets is None else int(np.searchsorted(own, stored_sets))
+        tree, marks = PrefixTree(ranked[:held], percent), np.zeros(len(items), bool)
+        for i, query in enumerate(ranked[0 if stored_sets is None else held :], 0 if stored_sets is None else held):
             marks[query] = True
             for j in tree.search(query, marks):
                 parent[root(own[j])] = root(own[i])
@@ -210,14 +213,14 @@ def _block_links(percent: int):
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
     """Documents' shingle hashes as bytes, with two smallest hashes under different mixes as block keys."""
-    schema = "doc_id long, size long, key_a long, key_b long, sketch binary, hashes binary"
+    schema = "doc_id long, size long, key_a long, key_b long, hashes binary"
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch["doc_id"].to_pylist(), []
             for i, s in shingle_sets(batch["text"], width):
                 if len(s):
-                    rows.append((ids[i], len(s), int(s[0].astype(np.int64)), int(mix(s ^ np.uint64(0x5DEECE66D)).min().astype(np.int64)), _sketch(s), s.tobytes()))
+                    rows.append((ids[i], len(s), int(s[0].astype(np.int64)), int(mix(s ^ np.uint64(0x5DEECE66D)).min().astype(np.int64)), s.tobytes()))
                 if len(rows) == 1000:
                     yield record_batch(schema, rows)
                     rows = []
@@ -226,11 +229,6 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(build, schema)
 
 
-def _sketch(hashes: np.ndarray) -> bytes:
-    """Parities of how many hashes fall on each of 1024 bits; two sets differ in at least as many items as their sketches in bits."""
-    return np.packbits(np.bincount((hashes & np.uint64(1023)).astype(np.int64), minlength=1024) % 2 == 1).tobytes()
-
-
 def _first_shared(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set that other components share, as many as a link can't miss.
 
@@ -253,41 +251,37 @@ def _first_shared(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.where(f"place <= shared - ceil({percent} * size / 100) + 1").select("hash", "doc_id", "label", "size")
 
 
-def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of different components."""
-    labelled = sets.join(components.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left").withColumn("label", F.coalesce("parent", "doc_id"))
-    # Of equal sets, which always share a component, one is enough.
-    one = stored(labelled.withColumn("digest", F.xxhash64("hashes")).dropDuplicates(["label", "digest"]).select("doc_id", "label", "size", "sketch", "hashes"), "distinct-sets")
-    first = _first_shared(one, percent)
-    a, b = first.alias("a"), first.alias("b")
-    near = F.expr(f"a.label < b.label and 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)")
-    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & near).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-
-    def with_sets(pairs: DataFrame, column: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(one.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                p, q = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, 16) for c in ("sketch_a", "sketch_b"))
-                both = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
-                kept = np.bitwise_count(p ^ q).sum(1) * (100 + percent) <= (100 - percent) * both
-                yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(kept))
+def _families(first: DataFrame) -> DataFrame:
+    """``doc_id`` and ``family`` of the documents that are connected by rare shingles; only members of one family can link."""
+    least = first.groupBy("hash").agg(F.min("doc_id").alias("least"))
+    found = connected_components(first.join(least, "hash").select("doc_id", "least"))
+    return found.union(found.select("parent", "parent").distinct()).toDF("doc_id", "family")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for x, y, p, q in zip(*(batch[c].to_pylist() for c in ("a", "b", "hashes_a", "hashes_b")), strict=True):
-                p, q = np.frombuffer(p, np.uint64), np.frombuffer(q, np.uint64)
-                common = len(np.intersect1d(p, q, assume_unique=True))
-                if 100 * common >= percent * (len(p) + len(q) - common):
-                    rows.append((x, y))
-            yield record_batch("a long, b long", rows)
 
-    likely = with_sets(pairs, "sketch").mapInArrow(alike, "a long, b long")
-    return with_sets(likely, "hashes").mapInArrow(verify, "a long, b long")
+def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of different components.
+
+    A family is dealt over parts of bounded size, and each two parts meet in
+    one task, so no row stands for a pair of documents.
+    """
+    labelled = sets.join(components.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left").withColumn("label", F.coalesce("parent", "doc_id"))
+    # Of equal sets in one component, one is enough.
+    one = stored(labelled.withColumn("digest", F.xxhash64("hashes")).dropDuplicates(["label", "digest"]).select("doc_id", "label", "size", "hashes"), "distinct-sets")
+    members = stored(one.join(_families(_first_shared(one, percent)), "doc_id").select("family", "doc_id", "size", "hashes"), "families")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
+    parts = members.groupBy("family").agg(F.least(F.count("*"), needed).alias("parts"))
+    dealt = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    pairs = met.select("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "hashes")
+
+    def link(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        low, high = (group[c][0].as_py() for c in ("low", "high"))
+        first_part = None if low == high else int(np.count_nonzero(group["part"].to_numpy() == low))
+        found = [np.frombuffer(x, np.uint64) for x in group["hashes"].to_pylist()]
+        return pa.Table.from_batches([record_batch("a long, b long", link_block(group["doc_id"].to_pylist(), found, percent, first_part))])
+
+    return pairs.groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
 
 
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:

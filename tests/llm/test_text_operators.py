@@ -5,13 +5,15 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from keyflow.llm import shingle_join
 from keyflow.llm.language_profiles import identify_languages, learn_profiles
 from keyflow.llm.license_scan import SENTENCES, scan_licenses
 from keyflow.llm.quality_rules import judge_quality
 from keyflow.llm.repeated_passages import remove_repeated_passages
-from keyflow.llm.shingle_join import shingle_components
+from keyflow.llm.shingle_join import link_block, shingle_components
 from keyflow.llm.source_mix import mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +66,35 @@ def test_components_equal_all_pairs(docs, texts):
     assert {tuple(r) for r in shingle_components(docs).collect()} == {(i, len(sets[i]), least[i]) for i in sets}
 
 
+@pytest.mark.parametrize("stored_sets", [None, 0, 1, 7, 20])
+def test_block_links_equal_all_pairs(stored_sets):
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.choice(24, rng.integers(12, 24), replace=False)).astype(np.uint64) for _ in range(20)]
+    pairs = [(i, j) for j in range(20) for i in range(j) if stored_sets is None or i < stored_sets <= j]
+    links = [(i, j) for i, j in pairs if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))]
+
+    def groups(edges):
+        group = list(range(20))
+        for i, j in edges:
+            group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+        return group
+
+    equal = [(i, j) for j in range(20) for i in range(j) if np.array_equal(sets[i], sets[j])]
+    assert groups(link_block(list(range(20)), sets, 75, stored_sets)) == groups(links + equal)
+
+
+def test_families_over_several_parts_keep_all_links(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words[:k] + [f"own{i}"] + words[k + 1 :]) for i, k in enumerate(rng.choices(range(60), k=30))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {tuple(r) for r in shingle_components(docs).collect()}
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(shingle_join, "_block_links", lambda percent: lambda batches: iter(()))
+    assert {tuple(r) for r in shingle_components(docs).collect()} == expected
+    assert any(component != doc for doc, _, component in expected)
+
+
 def test_removed_bytes_equal_all_windows(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     windows = Counter(b[s : s + 400] for b in data.values() for s in range(len(b) - 399))
