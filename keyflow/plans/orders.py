@@ -170,22 +170,50 @@ def split_orders_by_type(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def split_orders_by_type_job(spark: SparkSession, log_dir: str, out_dir: str) -> None:
-    """Write each routed topic as its own keyed log folder under ``out_dir``.
+def append_orders_by_type(log: DataFrame, out_dir: str, partitions: int = 8) -> None:
+    """Append the good orders of ``log`` that earlier runs haven't written to one keyed log per topic.
 
-    Records keep their source partition; offsets are numbered per written
-    (topic, partition) in source offset order, after any already written.
+    ``log`` holds order records from the start of each partition.  Records of a
+    key share a partition.  Offsets follow (source timestamp, partition,
+    offset) within a run and continue after those of earlier runs; ``run``
+    numbers the run that wrote a record, from 1.
     """
-    rows = good_orders(spark, log_dir, ["partition", "offset", "timestamp", "key", "value", "orderType"])
+    spark = log.sparkSession
+    fields = ["partition", "offset", "timestamp", "key", "value", "orderType"]
+    good = logs.distinct_records(quality.good(codec.decode_orders(log)).select(*fields))
     targets = {order_type: topic for topic, order_type in TYPE_BY_TOPIC.items()}
-    routed = transforms.route(rows, F.col("orderType"), targets).withColumnRenamed("offset", "source_offset")
+    routed = transforms.route(good, F.col("orderType"), targets).select(
+        "topic",
+        sinks.partition_for(F.col("key"), partitions).alias("partition"),
+        "timestamp",
+        "key",
+        "value",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
     for topic in TYPE_BY_TOPIC:
         path = f"{out_dir}/{topic}"
-        part = routed.filter(F.col("topic") == topic)
+        new = sinks.not_yet_written(routed.filter(F.col("topic") == topic), path)
+        written = sinks.written_log(spark, path)
+        run = 1 + ((written.agg(F.max("run")).first()[0] or 0) if written is not None else 0)
         numbered = sinks.number_offsets(
-            part, ["source_offset"], offset_block("source_offset", 1 << 20), sinks.last_offsets(spark, path)
+            new,
+            ["timestamp", "source_partition", "source_offset"],
+            time_bucket(timefn.instant_to_millis("timestamp"), 60_000),
+            sinks.last_offsets(spark, path),
         )
-        sinks.append_log(numbered.select("topic", "partition", "offset", "timestamp", "key", "value"), path)
+        columns = ["topic", "partition", "offset", "timestamp", "key", "value", "source_partition", "source_offset"]
+        sinks.append_log(numbered.select(*columns, F.lit(run).alias("run")), path)
+
+
+def routed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All records that ``append_orders_by_type`` has written under ``out_dir``."""
+    return spark.read.schema(sinks.WRITTEN).parquet(*(f"{out_dir}/{topic}" for topic in TYPE_BY_TOPIC))
+
+
+def split_orders_by_type_job(spark: SparkSession, log_dir: str, out_dir: str) -> None:
+    """Write new orders of each type to that type's log under ``out_dir``."""
+    append_orders_by_type(order_log(spark, log_dir), out_dir)
 
 
 def print_labeled_orders(spark: SparkSession, log_dir: str, label: str = "orders") -> DataFrame:
@@ -207,15 +235,9 @@ def encode_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def write_orders_by_store(spark: SparkSession, log_dir: str, partitions: int = 8, last: DataFrame | None = None) -> DataFrame:
-    """Good orders as a log keyed by store id over ``partitions`` partitions.
-
-    Offsets run 0, 1, 2, ... per output partition in (source timestamp,
-    source partition, source offset) order, after ``last`` (the highest
-    offsets already written, as from ``sinks.last_offsets``).
-    """
+def _keyed_by_store(spark: SparkSession, log_dir: str, partitions: int) -> DataFrame:
     rows = good_orders(spark, log_dir, ["partition", "offset", "timestamp", "locationId", "value"])
-    keyed = rows.select(
+    return rows.select(
         F.lit("orders_by_store").alias("topic"),
         sinks.partition_for(F.col("locationId"), partitions).alias("partition"),
         "timestamp",
@@ -224,6 +246,9 @@ def write_orders_by_store(spark: SparkSession, log_dir: str, partitions: int = 8
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
+
+
+def _numbered_by_store(keyed: DataFrame, last: DataFrame | None = None) -> DataFrame:
     numbered = sinks.number_offsets(
         keyed,
         ["timestamp", "source_partition", "source_offset"],
@@ -235,10 +260,19 @@ def write_orders_by_store(spark: SparkSession, log_dir: str, partitions: int = 8
     )
 
 
+def write_orders_by_store(spark: SparkSession, log_dir: str, partitions: int = 8) -> DataFrame:
+    """Good orders as a log keyed by store id over ``partitions`` partitions.
+
+    Offsets run 0, 1, 2, ... per output partition in (source timestamp,
+    source partition, source offset) order.
+    """
+    return _numbered_by_store(_keyed_by_store(spark, log_dir, partitions))
+
+
 def write_orders_by_store_job(spark: SparkSession, log_dir: str, out_path: str, partitions: int = 8) -> None:
-    """Append good orders keyed by store to the log at ``out_path``, continuing its offsets."""
-    last = sinks.last_offsets(spark, out_path)
-    rows = write_orders_by_store(spark, log_dir, partitions, last)
+    """Append good orders that earlier runs haven't written to the store-keyed log, continuing its offsets."""
+    new = sinks.not_yet_written(_keyed_by_store(spark, log_dir, partitions), out_path)
+    rows = _numbered_by_store(new, sinks.last_offsets(spark, out_path))
     sinks.append_log(rows.withColumn("topic", F.lit("orders_by_store")), out_path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.schemas import order_type_for
 from keyflow.plans import orders
+from keyflow.session import scratch_path
 
 WINDOW_COLUMNS = ["locationId", "orderCount", "orderType", "startWindow", "endWindow"]
 
@@ -86,6 +87,46 @@ def window_revenue_for_type(window_totals: DataFrame, order_type: str = "general
     )
 
 
+def store_report(
+    totals: DataFrame,
+    window_totals: DataFrame,
+    location_id: str | None = None,
+    from_time: str = "2024-03-10T00:00:00",
+    to_time: str = "2024-03-10T23:59:30",
+) -> DataFrame:
+    """Totals per store and type, with a list of their windows that start in [from_time, to_time] (UTC)."""
+    start = F.col("window_start")
+    wanted = window_totals.filter(start.between(F.lit(from_time).cast("timestamp_ntz"), F.lit(to_time).cast("timestamp_ntz")))
+    if location_id is not None:
+        totals, wanted = (t.filter(F.col("locationId") == F.lit(location_id)) for t in (totals, wanted))
+    window = F.struct(
+        start.alias("startWindow"), F.col("window_end").alias("endWindow"), F.col("order_count").alias("orderCount"), "revenue"
+    )
+    lists = wanted.groupBy("locationId", "orderType").agg(F.sort_array(F.collect_list(window)).alias("windows"))
+    return totals.join(lists, ["locationId", "orderType"], "left").select(
+        "locationId", "orderType", F.col("order_count").alias("orderCount"), _total_revenue(),
+        F.coalesce("windows", F.array().cast(lists.schema["windows"].dataType)).alias("windows"),
+    )
+
+
+def store_report_from_tables(
+    spark: SparkSession,
+    log_dir: str,
+    location_id: str | None = None,
+    from_time: str = "2024-03-10T00:00:00",
+    to_time: str = "2024-03-10T23:59:30",
+) -> DataFrame:
+    """Store the totals and window tables, then answer ``store_report`` from these alone.
+
+    The window table is partitioned by date, so only the days asked for are read.
+    """
+    totals, windows = scratch_path(spark, "store-totals"), scratch_path(spark, "window-totals")
+    orders.store_order_totals(spark, log_dir).write.parquet(totals)
+    orders.store_window_totals_job(spark, log_dir, windows)
+    days = orders.read_window_totals(spark, windows, from_time[:10], to_time[:10])
+    return store_report(spark.read.parquet(totals), days, location_id, from_time, to_time)
+
+
 # ---- the same queries over a log folder -------------------------------------------
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from keyflow.functions.schemas import ENVELOPE
 from keyflow.plans import greetings, orders
 from keyflow.sources import sinks
 from tests.logs import write_log
@@ -19,26 +20,30 @@ def test_ingest_job_writes_orders_and_dead_letters(spark, scratch):
     assert dead.count() == len(BAD_VALUES) and "value" in dead.columns
 
 
-def test_routing_job_writes_one_log_per_topic_and_continues_offsets(spark, scratch):
-    write_log(spark, scratch, "order_log", order_rows(STANDARD_ROUND * 3))
-    out = f"{scratch}/routed"
-    orders.split_orders_by_type_job(spark, scratch, out)
-    orders.split_orders_by_type_job(spark, scratch, out)
-    general = spark.read.parquet(f"{out}/general_orders").collect()
-    assert {r.topic for r in general} == {"general_orders"}
-    offsets = sorted(r.offset for r in general if r.partition == 0)
-    assert offsets == list(range(12))
+def test_routing_job_appends_only_new_orders(spark, scratch):
+    rows, out = order_rows(STANDARD_ROUND * 4), f"{scratch}/routed"
+    log = spark.createDataFrame(rows, ENVELOPE)
+    for seen in (5, 5, len(rows), len(rows)):
+        orders.append_orders_by_type(log.filter(F.col("offset") < seen), out, partitions=2)
+    written = orders.routed_orders(spark, out).collect()
+    assert sorted(r.source_offset for r in written) == list(range(len(rows)))
+    assert all((r.run == 1) == (r.source_offset < 5) for r in written)
+    for topic, partition in {(r.topic, r.partition) for r in written}:
+        own = sorted((r.offset, r.run) for r in written if (r.topic, r.partition) == (topic, partition))
+        assert [o for o, _ in own] == list(range(len(own))) and [n for _, n in own] == sorted(n for _, n in own)
 
 
-def test_store_keyed_log_continues_numbering(spark, scratch):
-    write_log(spark, scratch, "order_log", order_rows(STANDARD_ROUND * 2))
+def test_store_keyed_log_appends_only_new_orders(spark, scratch):
     out = f"{scratch}/by_store"
-    orders.write_orders_by_store_job(spark, scratch, out, partitions=2)
-    orders.write_orders_by_store_job(spark, scratch, out, partitions=2)
-    log = spark.read.parquet(out)
-    for part in log.select("partition").distinct().collect():
-        offs = sorted(r.offset for r in log.filter(F.col("partition") == part.partition).collect())
-        assert offs == list(range(len(offs)))
+    for rounds in (2, 2, 3):
+        folder = f"{scratch}/{rounds}"
+        write_log(spark, folder, "order_log", order_rows(STANDARD_ROUND * rounds))
+        orders.write_orders_by_store_job(spark, folder, out, partitions=2)
+    log = spark.read.parquet(out).collect()
+    assert sorted(r.source_offset for r in log) == list(range(12))
+    for part in {r.partition for r in log}:
+        own = sorted(r.offset for r in log if r.partition == part)
+        assert own == list(range(len(own)))
     assert sinks.last_offsets(spark, f"{scratch}/missing") is None
 
 
