@@ -1,14 +1,16 @@
 """Recognise licences in texts by their sentences.
 
-Known licence sentences have identifiers; a rule is the sequence of
-identifiers that a notice or licence text consists of.  Texts are cut into
-normalised sentences, an equi-join finds the known ones, and the identifiers
-found in a text, in order, are matched against the rules.  So changed line
-breaks, case, punctuation and quotes don't matter, but a missing sentence does.
+Texts and known licence sentences are cut alike at punctuation, and every part
+of a known sentence has an identifier.  A rule is the sequence of identifiers
+of all parts that a notice or licence text consists of.  The identifiers found
+in a text, in order, are matched against the rules.  So changed line breaks,
+case, punctuation and quotes don't matter, but a missing part does.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +50,27 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """A text's sentences, lower-cased, with runs of anything but letters and digits as one space.
+#: Marks the places where a text is cut.
+CUT = "\u0001"
+#: What may stand between two words of a known sentence.
+GAP = "[ ]+"
+
 
-    A sentence ends at ``.``, ``!``, ``?``, ``;`` or ``:`` before white space or
+def cut(text: Column) -> Column:
+    """A text in lower case, with runs of anything but letters and digits as one space, and ``CUT`` around each part.
+
+    A part ends at ``.``, ``!``, ``?``, ``;`` or ``:`` before white space or
     the end, at an empty line, and at a line break before a capitalised word;
     other line breaks wrap it.
     """
-    marked = F.regexp_replace(text, r"[.!?;:]+(?=\s|$)|\r?\n(?=[ \t]*(\r?\n|\p{Lu}[\p{Ll} ]))", "\u0001")
-    return F.split(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}\u0001]+", " "), "\u0001")
+    marked = F.regexp_replace(text, r"[.!?;:]+(?=\s|$)|\r?\n(?=[ \t]*(\r?\n|\p{Lu}[\p{Ll} ]))", f"{CUT} ")
+    return F.regexp_replace(F.lower(F.concat(F.lit(f"{CUT} "), marked, F.lit(CUT))), rf"[^\p{{L}}\p{{N}}{CUT}]+", " ")
+
+
+def _either(phrases: list[list[str]]) -> str:
+    """A regular expression for any of some lists of words, with common beginnings written once."""
+    ways = [word + _either([p[1:] for p in same]) for word, same in groupby(sorted(filter(None, phrases)), lambda p: p[0])]
+    return f"(?:{GAP}(?:{'|'.join(ways)})){'?' if [] in phrases else ''}" if ways else ""
 
 
 def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
@@ -65,21 +79,25 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``license`` and
     ``n_matches``, the number of places where one of its rules matches.  Only
     known sentences count: others may stand between those of a rule.  Null and
-    empty texts state none, repeated ids are one document, and rows without an
-    id are left out.
+    empty texts state none, the matches of repeated ids are added up, and rows
+    without an id are left out.
     """
-    spark = docs.sparkSession
-    codes = {name: str(i) for i, name in enumerate(known)}
-    # One row per known sentence: the constants above, not data, so the broadcast is bounded.
-    table_of_known = spark.createDataFrame([(codes[n], s) for n, s in known.items()], "code string, known string")
-    table_of_known = table_of_known.select("code", F.trim(F.element_at(sentences(F.col("known")), 1)).alias("known"))
-    found = docs.where("doc_id is not null").select("doc_id", F.posexplode(sentences(F.col("text"))).alias("place", "sentence"))
-    found = found.withColumn("sentence", F.trim("sentence")).where("sentence != ''").join(F.broadcast(table_of_known), F.col("sentence") == F.col("known"))
-    in_order = F.array_sort(F.collect_list(F.struct("place", "code")))["code"]
-    sequence = found.groupBy("doc_id").agg(F.concat(F.lit(","), F.array_join(in_order, ","), F.lit(",")).alias("codes"))
-    matches = [F.struct(F.lit(name).alias("license"), F.regexp_count("codes", F.lit("(?<=,)" + ",".join(codes[s] for s in rule) + "(?=,)")).alias("n")) for name, rule in rules]
-    each = sequence.select("doc_id", F.explode(F.array(*matches)).alias("match")).where("match.n > 0")
-    return each.groupBy("doc_id", F.col("match.license").alias("license")).agg(F.sum("match.n").alias("n_matches"))
+    sentences = docs.sparkSession.range(1).select(F.transform(F.split(F.lit("\n\n".join(known.values())), "\n\n"), cut)).first()[0]
+    parts = {name: [p.strip() for p in s.split(CUT) if p.strip()] for name, s in zip(known, sentences, strict=True)}
+    codes = {part: f",{i}," for i, part in enumerate(dict.fromkeys(p for own in parts.values() for p in own))}
+    wanted = list(dict.fromkeys((name, "".join(codes[p] for s in rule for p in parts[s])) for name, rule in rules))
+
+    def constant(values) -> Column:
+        return F.split(F.lit("\n".join(values)), "\n")
+
+    found = F.regexp_extract_all(cut(F.col("text")), F.lit(f"(?<={CUT})({_either([p.split() for p in codes])}) ?(?={CUT})"), F.lit(1))
+    code_of = F.map_from_arrays(constant(codes), constant(codes.values()))
+    in_order = F.array_join(F.transform(found, lambda x: F.element_at(code_of, F.trim(F.regexp_replace(x, GAP, " ")))), "")
+    sequence = docs.where("doc_id is not null").select("doc_id", in_order.alias("codes")).where("codes != ''")
+    rule = F.explode(F.arrays_zip(constant(n for n, _ in wanted).alias("license"), constant(c for _, c in wanted).alias("codes")))
+    each = sequence.select("doc_id", "codes", rule.alias("rule")).where(F.contains("codes", "rule.codes"))
+    times = (F.length("codes") - F.length(F.replace("codes", "rule.codes", F.lit("")))) / F.length("rule.codes")
+    return each.groupBy("doc_id", F.col("rule.license").alias("license")).agg(F.sum(times.cast("long")).alias("n_matches"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -152,6 +152,29 @@ def test_licences_need_all_sentences_in_order(spark):
     assert sorted((r.doc_id, r.license, r.n_matches) for r in rows) == [(0, "MIT", 1), (1, "MIT", 1), (3, "MIT", 1)]
 
 
+GNU_NOTICE = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU {1} as published by
+the Free Software Foundation{2} either version {3} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {1} for more details.
+"""
+
+
+def licences(spark, texts):
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [sorted((r.license, r.n_matches) for r in rows if r.doc_id == i) for i in range(len(texts))]
+
+
+def test_gnu_licences_are_told_apart(spark):
+    kinds = [(";", "General Public License", ";", 2), (":", "General Public License", ",", 3), (":", "Affero General Public License", ",", 3)]
+    found = licences(spark, [GNU_NOTICE.format(*kind) for kind in kinds])
+    assert [("GPL-3.0-or-later", 1) in own for own in found] == [False, True, False]
+
+
 @pytest.mark.parametrize("operator", [shingle_components, remove_repeated_passages, mix_sources, scan_licenses])
 def test_empty_table_gives_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
