@@ -1,9 +1,9 @@
 """Recognise licences in texts by their sentences.
 
-Texts and known licence sentences are cut alike at punctuation, and every part
-of a known sentence has an identifier.  A rule is the sequence of identifiers
-of all parts that a notice or licence text consists of.  The identifiers found
-in a text, in order, are matched against the rules.  So changed line breaks,
+Texts and known licence sentences are cut alike at punctuation and addresses,
+and every part of a known sentence has an identifier.  A rule is the sequence
+of identifiers of all parts that a notice or licence text consists of.  The
+identifiers found in a text, in order, are matched against the rules.  So changed line breaks,
 case, punctuation and quotes don't matter, but a missing part does.
 """
 
@@ -50,21 +50,25 @@ RULES = [
 ]
 
 
-#: Marks the places where a text is cut.
-CUT = "\u0001"
+#: Marks the places where a text is cut, and line breaks that may end a part or wrap it.
+CUT, WRAP = "\u0001", "\u0002"
 #: What may stand between two words of a known sentence.
-GAP = "[ ]+"
+GAP = f"[ {WRAP}]+"
 
 
 def cut(text: Column) -> Column:
-    """A text in lower case, with runs of anything but letters and digits as one space, and ``CUT`` around each part.
+    """A text in lower case, with runs of anything but letters and digits as one space, and marks around its parts.
 
-    A part ends at ``.``, ``!``, ``?``, ``;`` or ``:`` before white space or
-    the end, at an empty line, and at a line break before a capitalised word;
-    other line breaks wrap it.
+    ``CUT`` stands at ``.``, ``!``, ``?``, ``;`` or ``:`` before white space
+    or the end, at lines without letters and digits, and around web addresses,
+    whose ``http`` or ``https`` is left out.  ``WRAP`` stands at line breaks
+    before a capitalised word: a title may end there, or a sentence go on.
+    Other line breaks, and comment signs at the start of lines, are spaces.
     """
-    marked = F.regexp_replace(text, r"[.!?;:]+(?=\s|$)|\r?\n(?=[ \t]*(\r?\n|\p{Lu}[\p{Ll} ]))", f"{CUT} ")
-    return F.regexp_replace(F.lower(F.concat(F.lit(f"{CUT} "), marked, F.lit(CUT))), rf"[^\p{{L}}\p{{N}}{CUT}]+", " ")
+    marked = F.regexp_replace(text, r"https?://(\S+)", f"{CUT} $1{CUT} ")
+    marked = F.regexp_replace(marked, rf"[.!?;:]+(?=[\s{CUT}]|$)|\n(?=[^\p{{L}}\p{{N}}\n]*\n)", f"{CUT} ")
+    marked = F.regexp_replace(marked, r"\n(?=[^\p{L}\p{N}\n]*\p{Lu})", f"{WRAP} ")
+    return F.regexp_replace(F.lower(F.concat(F.lit(f"{CUT} "), marked, F.lit(CUT))), rf"[^\p{{L}}\p{{N}}{CUT}{WRAP}]+", " ")
 
 
 def _either(phrases: list[list[str]]) -> str:
@@ -90,7 +94,7 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     def constant(values) -> Column:
         return F.split(F.lit("\n".join(values)), "\n")
 
-    found = F.regexp_extract_all(cut(F.col("text")), F.lit(f"(?<={CUT})({_either([p.split() for p in codes])}) ?(?={CUT})"), F.lit(1))
+    found = F.regexp_extract_all(cut(F.col("text")), F.lit(f"(?<=[{CUT}{WRAP}])({_either([p.split() for p in codes])}) ?(?=[{CUT}{WRAP}])"), F.lit(1))
     code_of = F.map_from_arrays(constant(codes), constant(codes.values()))
     in_order = F.array_join(F.transform(found, lambda x: F.element_at(code_of, F.trim(F.regexp_replace(x, GAP, " ")))), "")
     sequence = docs.where("doc_id is not null").select("doc_id", in_order.alias("codes")).where("codes != ''")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -175,6 +176,35 @@ def test_gnu_licences_are_told_apart(spark):
     assert [("GPL-3.0-or-later", 1) in own for own in found] == [False, True, False]
 
 
+APACHE_NOTICE = """Copyright 2020 Some Author
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+
+
+def test_published_notices_match_in_any_line_width(spark):
+    def wrapped(text, width):
+        return "\n\n".join(textwrap.fill(x, width, break_long_words=False, break_on_hyphens=False) for x in text.split("\n\n"))
+
+    texts = [APACHE_NOTICE, " ".join(APACHE_NOTICE.split()[4:]), textwrap.indent(APACHE_NOTICE, "# ", lambda line: True)]
+    texts += [wrapped(APACHE_NOTICE, width) for width in (20, 31, 40, 57, 72, 100)]
+    assert licences(spark, texts) == [[("Apache-2.0", 1)]] * len(texts)
+    one_line = "A Title\nLicensed under the Apache License, Version 2.0\nAnother Line"
+    assert licences(spark, [one_line, one_line.replace("Apache ", "Apache\n")]) == [[("Apache-2.0", 1)]] * 2
+    gnu = GNU_NOTICE.format(":", "General Public License", ",", 3)
+    assert licences(spark, [wrapped(gnu, width) for width in (30, 45, 60, 90)]) == [[("GPL-3.0-or-later", 1)]] * 4
+
+
 @pytest.mark.parametrize("operator", [shingle_components, remove_repeated_passages, mix_sources, scan_licenses])
 def test_empty_table_gives_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
