@@ -428,11 +428,16 @@ def start_table_table_join(
 
 
 def start_word_windows(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, delay: str,
     trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
-    size: str = "30 seconds", delay: str = "10 seconds",
+    size: str = "30 seconds",
 ) -> StreamingQuery:
-    """Tumbling word counts per key, each window written once when the watermark closes it."""
+    """Tumbling word counts per key, each window written once when the watermark closes it.
+
+    ``delay`` must be at least the greatest lateness of record time in the
+    input; then every record is counted.  A window closes when a record
+    arrives that is later than its end by the delay.
+    """
     stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     rows = stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).withWatermark("timestamp", delay)
     rows = rows.dropDuplicatesWithinWatermark(list(RECORD_ID))
