@@ -14,46 +14,15 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.license_rules import RENAMED, RULES, SENTENCES, WORDINGS
 from keyflow.llm.storage import table
 
-#: Sentences of common licence notices and texts, by identifier.
-SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "apache-notice-the-license": 'Licensed under the Apache License, Version 2.0 (the "License")',
-    "apache-compliance": "you may not use this file except in compliance with the License",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "apache-as-is": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied',
-    "apache-permissions": "See the License for the specific language governing permissions and limitations under the License",
-    "mit-notice": "Released under the MIT License",
-    "mit-notice-licensed": "Licensed under the MIT License",
-    "mit-grant": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-    "mit-as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT',
-    "gpl3-work": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl-hope": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
-    "gpl-implied": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE",
-    "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
-    "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-}
-#: The sentences that make up each notice or text, in order, with the licence's SPDX identifier.
-RULES = [
-    ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-notice-the-license", "apache-compliance", "apache-copy", "apache-as-is", "apache-permissions"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-licensed"]),
-    ("MIT", ["mit-grant", "mit-condition", "mit-as-is"]),
-    ("GPL-3.0-only", ["gpl3-work"]),
-    ("GPL-3.0-or-later", ["gpl-free", "gpl-hope", "gpl-implied"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-]
-
-
 #: Marks the places where a text is cut, and line breaks that may end a part or wrap it.
 CUT, WRAP = "\u0001", "\u0002"
 #: What may stand between two words of a known sentence.
 GAP = f"[ {WRAP}]+"
+#: A line that names licences by their SPDX identifiers.
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 
 
 def cut(text: Column) -> Column:
@@ -64,11 +33,16 @@ def cut(text: Column) -> Column:
     whose ``http`` or ``https`` is left out.  ``WRAP`` stands at line breaks
     before a capitalised word: a title may end there, or a sentence go on.
     Other line breaks, and comment signs at the start of lines, are spaces.
+    A version with a plus sign is that "or later", and ``WORDINGS`` are made equal.
     """
-    marked = F.regexp_replace(text, r"https?://(\S+)", f"{CUT} $1{CUT} ")
+    marked = F.regexp_replace(text, r"(?<=\d)\+", " or later")
+    marked = F.regexp_replace(marked, r"https?://(\S+)", f"{CUT} $1{CUT} ")
     marked = F.regexp_replace(marked, rf"[.!?;:]+(?=[\s{CUT}]|$)|\n(?=[^\p{{L}}\p{{N}}\n]*\n)", f"{CUT} ")
     marked = F.regexp_replace(marked, r"\n(?=[^\p{L}\p{N}\n]*\p{Lu})", f"{WRAP} ")
-    return F.regexp_replace(F.lower(F.concat(F.lit(f"{CUT} "), marked, F.lit(CUT))), rf"[^\p{{L}}\p{{N}}{CUT}{WRAP}]+", " ")
+    plain = F.regexp_replace(F.lower(F.concat(F.lit(f"{CUT} "), marked, F.lit(CUT))), rf"[^\p{{L}}\p{{N}}{CUT}{WRAP}]+", " ")
+    for wording, same in WORDINGS:
+        plain = F.regexp_replace(plain, wording.replace(" ", GAP), same)
+    return plain
 
 
 def _either(phrases: list[list[str]]) -> str:
@@ -81,7 +55,9 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     """The licences that documents state: one row per document and licence.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``license`` and
-    ``n_matches``, the number of places where one of its rules matches.  Only
+    ``n_matches``, the number of places where one of its rules matches or an
+    ``SPDX-License-Identifier`` line names it.  A statement that all rights are
+    reserved is ``LicenseRef-all-rights-reserved``, also above a licence.  Only
     known sentences count: others may stand between those of a rule.  Null and
     empty texts state none, the matches of repeated ids are added up, and rows
     without an id are left out.
@@ -97,11 +73,17 @@ def scan_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     found = F.regexp_extract_all(cut(F.col("text")), F.lit(f"(?<=[{CUT}{WRAP}])({_either([p.split() for p in codes])}) ?(?=[{CUT}{WRAP}])"), F.lit(1))
     code_of = F.map_from_arrays(constant(codes), constant(codes.values()))
     in_order = F.array_join(F.transform(found, lambda x: F.element_at(code_of, F.trim(F.regexp_replace(x, GAP, " ")))), "")
-    sequence = docs.where("doc_id is not null").select("doc_id", in_order.alias("codes")).where("codes != ''")
-    rule = F.explode(F.arrays_zip(constant(n for n, _ in wanted).alias("license"), constant(c for _, c in wanted).alias("codes")))
-    each = sequence.select("doc_id", "codes", rule.alias("rule")).where(F.contains("codes", "rule.codes"))
-    times = (F.length("codes") - F.length(F.replace("codes", "rule.codes", F.lit("")))) / F.length("rule.codes")
-    return each.groupBy("doc_id", F.col("rule.license").alias("license")).agg(F.sum(times.cast("long")).alias("n_matches"))
+    named = F.transform(F.regexp_extract_all("text", F.lit(SPDX), F.lit(1)), lambda x: F.split(F.regexp_replace(x, r"[()]|\s+WITH\s+[^\s()]+", ""), r"\s+(?:AND|OR)\s+"))
+    spelled = {x.lower(): x for x, _ in rules} | {old.lower(): new for old, new in RENAMED.items()}
+    spelling = F.map_from_arrays(constant(spelled), constant(spelled.values()))
+    named = F.transform(F.flatten(named), lambda x: F.struct(F.coalesce(F.element_at(spelling, F.lower(x)), x).alias("license"), F.lit(1).cast("long").alias("n")))
+
+    sequence = docs.where("doc_id is not null").select("doc_id", in_order.alias("codes"), named.alias("named")).where("codes != '' or size(named) > 0")
+    all_rules = F.arrays_zip(constant(n for n, _ in wanted).alias("license"), constant(c for _, c in wanted).alias("codes"))
+    matching = F.filter(all_rules, lambda r: F.contains("codes", r["codes"]))
+    times = F.transform(matching, lambda r: F.struct(r["license"].alias("license"), ((F.length("codes") - F.length(F.replace("codes", r["codes"], F.lit("")))) / F.length(r["codes"])).cast("long").alias("n")))
+    each = sequence.select("doc_id", F.explode(F.concat(times, "named")).alias("match"))
+    return each.groupBy("doc_id", F.col("match.license").alias("license")).agg(F.sum("match.n").alias("n_matches"))
 
 
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -173,7 +173,7 @@ def licences(spark, texts):
 def test_gnu_licences_are_told_apart(spark):
     kinds = [(";", "General Public License", ";", 2), (":", "General Public License", ",", 3), (":", "Affero General Public License", ",", 3)]
     found = licences(spark, [GNU_NOTICE.format(*kind) for kind in kinds])
-    assert [("GPL-3.0-or-later", 1) in own for own in found] == [False, True, False]
+    assert found == [[("GPL-2.0-or-later", 1)], [("GPL-3.0-or-later", 1)], [("AGPL-3.0-or-later", 1)]]
 
 
 APACHE_NOTICE = """Copyright 2020 Some Author
@@ -205,6 +205,26 @@ def test_published_notices_match_in_any_line_width(spark):
     assert licences(spark, [wrapped(gnu, width) for width in (30, 45, 60, 90)]) == [[("GPL-3.0-or-later", 1)]] * 4
 
 
+def test_common_licences_are_known(spark):
+    bsd = [SENTENCES[k].replace("the copyright holder nor the names of its", "Some Group, Inc. nor its") for k in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-as-is")]
+    expected = {
+        f"{bsd[0]}:\n\n1. {bsd[1]}.\n2. {bsd[2]}.\n3. {bsd[3]}.\n\n{bsd[4]}.": ["BSD-3-Clause"],
+        f"{bsd[0]}:\n\n * {bsd[1]}.\n * {bsd[2]}.\n\n{bsd[4].replace('COPYRIGHT HOLDERS', 'AUTHOR')}.": ["BSD-2-Clause"],
+        SENTENCES["isc-grant"] + ".\n\n" + SENTENCES["isc-as-is"].replace("AUTHOR", "COMPANY") + ".": ["ISC"],
+        SENTENCES["mpl-2-subject"] + ". " + SENTENCES["mpl-2-copy"].replace("http:", "https:") + ".": ["MPL-2.0"],
+        GNU_NOTICE.format(";", "Lesser General Public License", ";", 2.1): ["LGPL-2.1-or-later"],
+        "Copyright 2020 Somebody. All rights reserved.": ["LicenseRef-all-rights-reserved"],
+        "This text is available under the Creative Commons Attribution-ShareAlike 4.0 License.": ["CC-BY-SA-4.0"],
+        "Released under CC0 1.0 Universal.": ["CC0-1.0"],
+        "Licensed under the GPLv3+.": ["GPL-3.0-or-later"],
+        "This project is licensed under the GPLv3.": ["GPL-3.0-only"],
+        "/* SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR mit */": ["GPL-2.0-only", "MIT"],
+        "# SPDX-License-Identifier: Zlib\nOR else": ["Zlib"],
+        "This program is not licensed under the MIT License.": [],
+    }
+    assert [[name for name, _ in own] for own in licences(spark, list(expected))] == list(expected.values())
+
+
 @pytest.mark.parametrize("operator", [shingle_components, remove_repeated_passages, mix_sources, scan_licenses])
 def test_empty_table_gives_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
