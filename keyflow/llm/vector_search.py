@@ -4,7 +4,8 @@ Centroids are fitted on a bounded sample; every vector is posted to the list of
 its nearest centroid and, if it lies near a boundary, to further lists.  A
 query walks a neighbour graph of the centroids in memory, keeps the lists whose
 centroid is not much farther than the nearest one, and is compared there with
-exact inner products.  Lists over twice the mean size are dealt to blocks.
+exact inner products.  If these lists hold too few vectors, the next nearest are
+read too.  Lists over twice the mean size are dealt to blocks.
 
 Inner products become distances by one more coordinate, which brings all
 vectors to the length of the longest.
@@ -119,7 +120,19 @@ def _post(centroids: np.ndarray, longest: float):
     return post
 
 
-def _route(centroids: np.ndarray, longest: float):
+def _enough(lists: np.ndarray, query: np.ndarray, centroids: np.ndarray, held: np.ndarray, least: int) -> np.ndarray:
+    """``lists``, and if they hold fewer than ``least`` vectors, the nearest ones that do and those not much farther."""
+    if held[lists].sum() >= least:
+        return lists
+    gaps = ((centroids - query) ** 2).sum(1)
+    order = np.argsort(gaps, kind="stable")
+    needed = min(int(np.searchsorted(np.cumsum(held[order]), least)) + 1, len(order))
+    close = int(np.searchsorted(gaps[order], READ_RATIO**2 * gaps[order[needed - 1]], side="right"))
+    return np.union1d(lists, order[: max(needed, min(close, READ_MOST))])
+
+
+def _route(centroids: np.ndarray, longest: float, held: np.ndarray, least: int):
+    """Send each query to its lists; ``held`` counts each vector in one of the lists that have it."""
     graph = CentroidGraph(centroids)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +141,7 @@ def _route(centroids: np.ndarray, longest: float):
             for at in range(0, len(x), 1000):
                 # Only a query's direction matters for its order of inner products.
                 part = x[at : at + 1000] * (longest / np.sqrt((x[at : at + 1000] ** 2).sum(1)))[:, None]
-                lists = [graph.search(q, READ_MOST, READ_RATIO) for q in np.c_[part, np.zeros(len(part))]]
+                lists = [_enough(graph.search(q, READ_MOST, READ_RATIO), q, centroids, held, least) for q in np.c_[part, np.zeros(len(part))]]
                 rows = batch.take(pa.array(at + np.repeat(np.arange(len(part)), [len(x) for x in lists])))
                 yield pa.record_batch([pa.array(np.concatenate(lists).astype(np.int32)), rows["query"], rows["embedding"]], names=["list", "query", "embedding"])
 
@@ -139,7 +152,8 @@ def _compare(k: int):
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out: list[tuple] = []
         if queries.num_rows and rows.num_rows:
-            x, ids = _matrix(rows["embedding"].combine_chunks()), rows["vec_id"].to_numpy()
+            ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+            x = _matrix(rows["embedding"].combine_chunks())[first]
             keys = queries["query"].to_numpy()
             for at in range(0, len(keys), 256):
                 scores = _matrix(queries["embedding"].slice(at, 256).combine_chunks()) @ x.T
@@ -186,6 +200,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     posted = stored(vectors.mapInArrow(_post(centroids, longest), "list int, vec_id long, embedding array<float>"), "posting-lists")
     sizes = {r["list"]: r["count"] for r in posted.groupBy("list").count().collect()}
+    held = np.zeros(len(centroids), np.int64)
+    for r in posted.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect():
+        held[r["list"]] = r["count"]
     full = max(64, 2 * sum(sizes.values()) // len(sizes))
     blocks = F.array(*(F.lit(sizes.get(i, 0) // full + 1) for i in range(len(centroids))))
     blocks = F.element_at(blocks, F.col("list") + 1)
@@ -193,7 +210,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     # Equal queries are searched once, with one neighbour more, as each leaves itself out.
     asked = queries.withColumn("query", F.xxhash64("embedding"))
     distinct = asked.groupBy("query").agg(F.first("embedding").alias("embedding"))
-    routed = distinct.mapInArrow(_route(centroids, longest), "list int, query long, embedding array<float>")
+    routed = distinct.mapInArrow(_route(centroids, longest, held, k + 1), "list int, query long, embedding array<float>")
     routed = routed.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     rows = posted.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
     near = routed.groupBy("list", "block").cogroup(rows.groupBy("list", "block")).applyInArrow(_compare(k + 1), "query long, ids array<long>, scores array<double>")

@@ -95,3 +95,18 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         assert [r.rank for r in own] == list(range(1, 21))
         hits += len({r.vec_id for r in own} & set(best.tolist()))
     assert len(found) == 3000 and hits >= 0.9 * 3000
+
+
+def test_isolated_vectors_and_small_groups_have_all_neighbours(spark):
+    rng = np.random.default_rng(8)
+    crowd = rng.normal(size=(3, 16))[rng.integers(0, 3, 4000)] + 0.05 * rng.normal(size=(4000, 16))
+    groups = [np.repeat(rng.normal(size=(1, 16)), n, axis=0) + 1e-4 * rng.normal(size=(n, 16)) for n in range(1, 20)]
+    x = np.concatenate([*groups, crowd])
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    asked = sum(map(len, groups))
+    found = nearest_vectors(vectors.union(vectors), vectors.where(f"vec_id < {asked}")).collect()
+    ranks = [sorted(r.rank for r in found if r.query_id == q) for q in range(asked)]
+    assert ranks == [list(range(1, 21))] * asked
+    few = nearest_vectors(vectors.where("vec_id < 15"), vectors.where("vec_id < 15")).collect()
+    assert len(few) == 15 * 14
