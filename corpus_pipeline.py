@@ -37,15 +37,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each near-duplicate group; a repeated id stays once, and rows without an id all stay."""
-    copies = stored(shingle_components(docs).where("doc_id != component_id").select("doc_id"), "near-copies")
-    kept = docs.join(small_enough(copies), "doc_id", "left_anti").select(docs.columns)
-    again = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    if again.isEmpty():
-        return kept
-    again = small_enough(again)
-    once = kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(again, "doc_id", "left_anti").select(docs.columns).union(once)
+    """The document of smallest id of each near-duplicate group; rows that repeat both id and text stay once, and rows without an id all stay."""
+    if docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
+        copies = stored(shingle_components(docs).where("doc_id != component_id").select("doc_id"), "near-copies")
+        return docs.join(small_enough(copies), "doc_id", "left_anti").select(docs.columns)
+    # Different texts may share an id, so each gets a number of its own, in order of id.
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    texts = _set_apart(docs).where("doc_id is not null").dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = stored(texts.withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+    groups = shingle_components(texts.select(F.col("number").alias("doc_id"), "text"))
+    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("number")), "near-copies")
+    return _named_as(texts.join(small_enough(copies), "number", "left_anti"), docs).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

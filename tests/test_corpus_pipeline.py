@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import random
+
+from corpus_pipeline import keep_one_of_each_group
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(f"word{rng.randrange(500)}" for _ in range(80)) for _ in range(4))
+    rows = [(1, a, "x"), (1, b, "y"), (1, b, "y"), (2, c, "x"), (3, c + " more", "x"), (3, d, "y"), (4, a + " more", "y"), (None, a, "x"), (None, a, "x")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, number string"), "").collect()
+    expected = [(1, a, "x"), (1, b, "y"), (2, c, "x"), (3, d, "y"), (None, a, "x"), (None, a, "x")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
