@@ -62,13 +62,17 @@ def _post(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) ->
         once = np.zeros(len(hashes), bool)
         once[first] = True
         kept = ~known | once
-        hashes, who = hashes[kept], np.where(known, -1, docs[owner])[kept]
+        hashes, who, known = hashes[kept], docs[owner][kept], known[kept]
         bucket = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
         low = (hashes >> np.uint64(8)).astype(np.int64) & (2**40 - 1)
         edges = np.searchsorted(bucket, np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(edges)):
             x = slice(edges[b], edges[b + 1])
-            yield int(b), pack(low[x], 5), pack(who[x]), None
+            here, own = low[x], ~known[x]
+            # Hashes already known as shared go without documents.
+            yield int(b), pack(here[own], 5), pack(who[x][own]), None
+            if not own.all():
+                yield int(b), pack(here[~own], 5), None, None
     yield int(docs[0] % buckets), None, pack(docs), pack(np.concatenate([sizes, shared - need]))
 
 
@@ -77,20 +81,21 @@ def _count_shared(group: pa.Table) -> pa.Table:
     out = []
     posted: list[tuple] = []
     for hashes, docs, numbers in zip(*(group[c].to_pylist() for c in ("hashes", "docs", "numbers")), strict=True):
-        docs = unpack(docs)
+        docs = None if docs is None else unpack(docs)
         if hashes is None:
             sizes, scores = unpack(numbers).reshape(2, -1)
             out.append((docs, sizes, scores))
         else:
-            posted.append((unpack(hashes, 5), docs))
+            hashes = unpack(hashes, 5)
+            posted.append((hashes, np.zeros(len(hashes), np.int64) if docs is None else docs, np.full(len(hashes), docs is None)))
     if posted:
-        hashes, docs = (np.concatenate(x) for x in zip(*posted, strict=True))
+        hashes, docs, known = (np.concatenate(x) for x in zip(*posted, strict=True))
         order = np.argsort(hashes, kind="stable")
-        hashes, docs = hashes[order], docs[order]
+        hashes, docs, known = hashes[order], docs[order], known[order]
         first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-        shared = (np.maximum.reduceat(docs, first) != np.minimum.reduceat(docs, first)) | (np.minimum.reduceat(docs, first) < 0)
-        hits = docs[np.repeat(shared, np.diff(np.r_[first, len(hashes)]))]
-        docs, counts = np.unique(hits[hits >= 0], return_counts=True)
+        shared = (np.maximum.reduceat(docs, first) != np.minimum.reduceat(docs, first)) | np.logical_or.reduceat(known, first)
+        hits = docs[np.repeat(shared, np.diff(np.r_[first, len(hashes)])) & ~known]
+        docs, counts = np.unique(hits, return_counts=True)
         out.append((docs, np.zeros(len(docs), np.int64), counts))
     return pa.table([np.concatenate(x) for x in zip(*out, strict=True)], names=["doc_id", "size", "score"])
 

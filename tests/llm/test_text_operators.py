@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyflow.llm import shingle_join
 from keyflow.llm.language_profiles import identify_languages, learn_profiles
@@ -49,7 +50,11 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, [None, "a", "b"][i % 3], "own") for i, t in texts.items()], SCHEMA).repartition(3).cache()
 
 
-def test_components_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("sign", [1, -1])
+def test_components_equal_all_pairs(spark, texts, sign):
+    texts = {sign * i: t for i, t in texts.items()}
+    # Neighbours, which are often similar, lie in different batches.
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartitionByRange(7, F.expr("pmod(doc_id, 7)"))
     sets = {}
     for i, text in texts.items():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
