@@ -75,14 +75,14 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and for each row the number of its first word (one more than rows)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and for each row the number of its first word (one more than rows); ``between`` marks the bytes outside words."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
-    space = IS_SPACE[data]
+    space = between[data]
     before = cut[:-1].copy()
     before[1:] |= space[:-1]
     after = cut[1:].copy()
