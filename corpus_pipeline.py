@@ -20,6 +20,8 @@ from keyflow.llm.source_mix import mix_sources
 from keyflow.llm.storage import small_enough, stored, table
 
 NEEDED = ("doc_id", "text", "source")
+#: Repeated strings of so many bytes are cut out: less than the shortest passages of fifty words, more than a headline or a closing line.
+PASSAGE_BYTES = 240
 
 
 def _set_apart(docs: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that also stand elsewhere; characters cut in half become U+FFFD, and ``n_chars`` is counted anew."""
-    cut = remove_repeated_passages(_set_apart(docs))
+    cut = remove_repeated_passages(_set_apart(docs), PASSAGE_BYTES)
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
     result = _named_as(cut.withColumn("text", text), docs)
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else result

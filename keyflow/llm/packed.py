@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,8 +31,14 @@ def record_batch(names: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def bucket_count(df: DataFrame) -> int:
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Bytes of text whose hashes meet in one bucket at most, which bounds a task's memory.
+BUCKET_BYTES = 128 << 20
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the hashes of the column ``text``: enough for all tasks, and more as the texts grow."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
 
 def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch], list], without: tuple[str, ...] = ()) -> DataFrame:

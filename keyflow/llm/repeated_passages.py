@@ -200,9 +200,8 @@ def _repeated_windows(length: int):
     return count
 
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte runs, possibly overlapping, of texts that repeated strings of ``length`` bytes cover; ``docs`` has ``row_key`` and ``text``."""
-    buckets = bucket_count(docs)
     posted = docs.select("row_key", "text").mapInArrow(_post_anchors(length, buckets), _ANCHORS)
     spans = stored(posted.groupBy("bucket").applyInArrow(_repeated_anchors, _SPANS), "repeated-anchors")
     part = F.pmod("row_key", F.lit(buckets)).alias("part")
@@ -255,20 +254,25 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     a character.  A null text is empty.  Rows are told apart by id and text;
     repeated rows repeat each other's text.
     """
-    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept", "starts", "stops", "row_key")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    part = F.pmod("row_key", F.lit(bucket_count(docs))).alias("part")
-    merged = repeated_runs(keyed, length).groupBy(part).applyInArrow(_merge_runs, "row_key long, starts array<long>, stops array<long>")
+    new = ("n_bytes", "n_removed", "n_spans", "kept")
+    docs = docs.drop(*new)
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    buckets = bucket_count(docs)
+    part = F.pmod("row_key", F.lit(buckets)).alias("part")
+    merged = repeated_runs(keyed, length, buckets).groupBy(part).applyInArrow(_merge_runs, "row_key long, starts array<long>, stops array<long>")
     runs = stored(merged, "repeated-runs")
     touched = small_enough(runs.select("row_key"))
-    kept = keyed.withColumn("kept", F.coalesce(F.col("text").cast("binary"), F.lit(b""))).withColumn("n_bytes", F.length("kept").cast("long"))
+    kept = keyed.drop("text").withColumn("kept", F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))).withColumn("n_bytes", F.length("kept").cast("long"))
     none = F.lit(0).cast("long")
     same = kept.join(touched, "row_key", "left_anti").withColumns({"n_removed": none, "n_spans": none}).drop("row_key")
     changed = kept.join(touched, "row_key", "left_semi").join(runs, "row_key").drop("row_key")
-    return same.unionByName(changed.mapInArrow(_cut(same.schema), same.schema))
+    return same.unionByName(changed.mapInArrow(_cut(same.schema), same.schema)).select("row.*", *new)
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each text of ``documents`` repeats in strings of 400 bytes, and a digest of what is left."""
+    """How much of each text of ``documents`` repeats in strings of 400 bytes, with what is left and its digest.
+
+    The digest is of the bytes left; in ``text``, a character that was cut in half is U+FFFD.
+    """
     cut = remove_repeated_passages(table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -39,6 +39,7 @@ CUT = np.uint64(int(0.4 * 2**64))
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 
 _POSTINGS = "bucket int, hashes binary, docs binary, numbers binary"
+_COUNTS = "part int, docs binary, sizes binary, scores binary"
 
 
 def _post(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) -> Iterator[tuple]:
@@ -76,8 +77,18 @@ def _post(ids: list[int], sets: list[np.ndarray], percent: int, buckets: int) ->
     yield int(docs[0] % buckets), None, pack(docs), pack(np.concatenate([sizes, shared - need]))
 
 
-def _count_shared(group: pa.Table) -> pa.Table:
-    """For one bucket: per document its number of hashes that occur in another."""
+def _dealt(docs: np.ndarray, sizes: np.ndarray, scores: np.ndarray, parts: int) -> Iterator[tuple]:
+    """Rows that tell each part of the documents their numbers."""
+    part = (mix(docs.view(np.uint64)) >> np.uint64(32)).astype(np.int64) * parts >> 32
+    order = np.argsort(part, kind="stable")
+    edges = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(edges)):
+        x = order[edges[p] : edges[p + 1]]
+        yield int(p), pack(docs[x]), pack(sizes[x]), pack(scores[x])
+
+
+def _count_shared(group: pa.Table, parts: int) -> pa.Table:
+    """For one bucket: documents' numbers of hashes that occur in another, packed by part of the documents."""
     out = []
     posted: list[tuple] = []
     for hashes, docs, numbers in zip(*(group[c].to_pylist() for c in ("hashes", "docs", "numbers")), strict=True):
@@ -97,17 +108,25 @@ def _count_shared(group: pa.Table) -> pa.Table:
         hits = docs[np.repeat(shared, np.diff(np.r_[first, len(hashes)])) & ~known]
         docs, counts = np.unique(hits, return_counts=True)
         out.append((docs, np.zeros(len(docs), np.int64), counts))
-    return pa.table([np.concatenate(x) for x in zip(*out, strict=True)], names=["doc_id", "size", "score"])
+    return pa.Table.from_batches([record_batch(_COUNTS, list(_dealt(*(np.concatenate(x) for x in zip(*out, strict=True)), parts)))])
 
 
-def _shared_scores(posts: DataFrame) -> DataFrame:
-    """Each document's set size, and a score that is negative if it can't have a partner."""
-    counted = posts.groupBy("bucket").applyInArrow(_count_shared, "doc_id long, size long, score long")
-    return counted.groupBy("doc_id").agg(F.max("size").alias("size"), F.sum("score").alias("score"))
+def _add_up(group: pa.Table) -> pa.Table:
+    """For one part of the documents: the largest size and the sum of scores of each."""
+    docs, sizes, scores = (np.concatenate([unpack(x) for x in group[c].to_pylist()]) for c in ("docs", "sizes", "scores"))
+    order = np.argsort(docs, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(docs[order]) != 0])
+    return pa.table([docs[order][first], np.maximum.reduceat(sizes[order], first), np.add.reduceat(scores[order], first)], names=["doc_id", "size", "score"])
 
 
-def shingle_postings(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _shared_scores(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document's set size, and a score that is negative if it can't have a partner."""
     buckets = bucket_count(docs)
+    counted = shingle_postings(docs, width, percent, buckets).groupBy("bucket").applyInArrow(lambda group: _count_shared(group, buckets), _COUNTS)
+    return counted.groupBy("part").applyInArrow(_add_up, "doc_id long, size long, score long")
+
+
+def shingle_postings(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,7 +321,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    scores = stored(_shared_scores(shingle_postings(docs, width, percent)), "shared-shingles")
+    scores = stored(_shared_scores(docs, width, percent), "shared-shingles")
     likely = small_enough(scores.where("score >= 0 and size > 0").select("doc_id"))
     sets = stored(_sets(docs.join(likely, "doc_id", "left_semi"), width), "shingle-sets")
     keyed = sets.select("doc_id", "hashes", F.explode(F.array("key_a", "key_b")).alias("key")).withColumn("spread", F.xxhash64("doc_id", "key"))

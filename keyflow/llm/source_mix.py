@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.running import running_total
-from keyflow.llm.storage import table
+from keyflow.llm.storage import stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Expected copies are whole multiples of one over this, so that sums are exact in any order.
@@ -42,16 +42,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return levels.withColumn("target", F.least("cap", F.coalesce(first, F.lit(float("inf"))) * F.col("weight"))).select("source", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17, without: tuple[str, ...] = ()) -> DataFrame:
     """Decide how often each document goes into the mix.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns its columns and
-    ``size`` (words), ``source_size``, ``target`` and ``copies``; columns of
-    these names are replaced.  The result depends only on the rows and the
-    seed.  A null or empty text has size 0; a source of such texts has target 0
+    ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns its columns, but
+    for those named in ``without``, and ``size`` (words), ``source_size``,
+    ``target`` and ``copies``; columns of these names are replaced.  The result
+    depends only on the rows and the seed.  A null or empty text has size 0; a source of such texts has target 0
     and no copies.  Repeated rows are sampled one by one.
     """
     sized = docs.drop("source_size", "target", "copies").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = stored(sized.drop(*without), "document-sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     due = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long")
     targets = targets.withColumns({"_due": due, "_offset": F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT))})
@@ -64,5 +65,5 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of 150 % takes from each document of ``documents``, with source weights 5, 2, 1 in turn."""
-    mixed = mix_sources(table(spark, sf_dir, "documents").select("doc_id", "text", "source"))
+    mixed = mix_sources(table(spark, sf_dir, "documents").select("doc_id", "text", "source"), without=("text",))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -93,12 +93,20 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, spaces: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to the next, without white space unless ``spaces``."""
+    """A 64-bit hash of the bytes from each start to the next, without white space unless ``spaces``.
+
+    Each byte is mixed with its place in the word before they are added up.  A
+    sum of byte values times powers would be cheaper, but some long words of a
+    regular pattern have the same one.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = powers(len(data))
-    sums = np.add.reduceat(_byte_values(spaces)[data] * up[: len(data)], starts)
-    return mix(sums * down[starts])
+    begin = starts[0]
+    place = np.arange(begin, len(data)) - np.repeat(starts, np.diff(np.r_[starts, len(data)]))
+    mixed = mix(_byte_values(spaces)[data[begin:]] + place.astype(np.uint64) * _BASE)
+    if not spaces:
+        mixed[IS_SPACE[data[begin:]]] = 0
+    return mix(np.add.reduceat(mixed, starts - begin))
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:

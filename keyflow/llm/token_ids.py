@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import tiktoken
@@ -17,8 +17,10 @@ import tiktoken
 from keyflow.llm.textbytes import IS_SPACE, word_hashes
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space beyond ASCII, in UTF-8; texts with it are encoded whole.
-OTHER_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
+#: Marks that are one token each, wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
+#: Special marks, and white space beyond ASCII, in UTF-8; texts with them are encoded whole.
+WHOLE = re.compile(b"|".join(re.escape(mark.encode()) for mark in SPECIAL) + rb"|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80")
 #: Known words are forgotten when there are so many, so that a worker's memory stays bounded.
 MOST_WORDS = 1_000_000
 
@@ -29,7 +31,7 @@ class TokenIds:
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode = partial(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL).encode, allowed_special="all")
         self._forget()
 
     def _forget(self) -> None:
@@ -52,7 +54,7 @@ class TokenIds:
         if not len(data):
             return [np.zeros(0, np.uint32)] * (len(offsets) - 1)
         raw = data.tobytes()
-        if OTHER_SPACE.search(raw):
+        if WHOLE.search(raw):
             texts = (raw[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True))
             if len(offsets) == 2:
                 return [np.array(self.encode(t.decode("utf-8", "replace")), np.uint32) for t in texts]

@@ -65,22 +65,22 @@ def filter_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame) -> DataF
     A null URL or one without ``://`` has an empty host and path and is
     allowed.  Repeated rows, and repeated or null list entries, are fine.
     """
-    pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
+    new = ("host", "path", "rule", "verdict")
+    judged = pages.drop(*new).select(F.struct("*").alias("page"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.host + r.path)):
         fits = F.concat(F.lit("."), F.col("host")).endswith("." + r.host) & F.col("path").startswith(r.path)
         rule, verdict = F.when(fits, r.host + r.path).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    pages = pages.withColumns({"rule": rule, "verdict": verdict})
+    judged = judged.withColumns({"rule": rule, "verdict": verdict})
 
-    listed = listed.toDF("_url").where("_url is not null").distinct()
+    listed = listed.toDF("listed_url").where("listed_url is not null").distinct()
     blocks = min(MOST_BLOCKS, listed.count() * BITS_PER_URL // BLOCK_BITS + 1)
-    keyed = pages.withColumn("_key", canonical_url(F.col("url"))).withColumns({"_block": F.pmod(F.xxhash64("_key"), F.lit(blocks)), "_bits": F.xxhash64(F.lit("bits"), F.col("_key"))})
-    probed = keyed.join(F.broadcast(bloom_filter(listed, "_url", blocks)), F.col("_block") == F.col("block"), "left")
+    keyed = judged.withColumn("key", canonical_url(F.col("page.url"))).withColumns({"own_block": F.pmod(F.xxhash64("key"), F.lit(blocks)), "bits": F.xxhash64(F.lit("bits"), F.col("key"))})
+    probed = keyed.join(F.broadcast(bloom_filter(listed, "listed_url", blocks)), F.col("own_block") == F.col("block"), "left")
     all_set = F.lit(True)
-    for k, word in enumerate(_bits(F.col("_bits"))):
+    for k, word in enumerate(_bits(F.col("bits"))):
         all_set = all_set & (F.col(f"word_{k}").bitwiseAND(word) == word)
-    probed = probed.withColumn("_possible", F.col("verdict").isNull() & F.coalesce(all_set, F.lit(False)))
-    columns = pages.columns
-    sure = probed.where("not _possible").withColumn("verdict", F.coalesce("verdict", F.lit("allow"))).select(columns)
-    hits = probed.where("_possible").join(listed.hint("shuffle_hash"), F.col("_key") == F.col("_url"), "left")
-    return sure.union(hits.withColumn("verdict", F.when(F.col("_url").isNull(), "allow").otherwise("block")).select(columns))
+    probed = probed.withColumn("possible", F.col("verdict").isNull() & F.coalesce(all_set, F.lit(False)))
+    sure = probed.where("not possible").withColumn("verdict", F.coalesce("verdict", F.lit("allow"))).select("page.*", *new)
+    hits = probed.where("possible").join(listed.hint("shuffle_hash"), F.col("key") == F.col("listed_url"), "left")
+    return sure.union(hits.withColumn("verdict", F.when(F.col("listed_url").isNull(), "allow").otherwise("block")).select("page.*", *new))

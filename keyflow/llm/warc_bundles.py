@@ -28,6 +28,8 @@ from keyflow.llm.storage import stored, table
 from keyflow.session import scratch_path
 
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 128 << 20
+#: Compressed bytes that a task reads back.
+TASK_BYTES = 8 << 20
 #: Marks of the seekable format: its skippable frame and the end of its seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -174,7 +176,10 @@ def read_bundles(index: DataFrame, payloads: bool = True) -> DataFrame:
                     rows.append((*row, payload) if payloads else row)
                 yield record_batch(schema, rows)
 
-    return index.select("bundle", "frame_start", "frame_bytes").distinct().mapInArrow(read, schema)
+    frames = index.select("bundle", "frame_start", "frame_bytes").distinct()
+    # Index rows are tiny, so tasks are dealt by the bytes that they name.
+    size = frames.agg(F.sum("frame_bytes")).first()[0] or 0
+    return frames.repartition(size // TASK_BYTES + 1, "bundle", "frame_start").mapInArrow(read, schema)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

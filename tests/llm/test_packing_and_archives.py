@@ -1,5 +1,6 @@
 """Packing, archives, URL filter and vector search: exact round trips and brute force on made-up rows."""
 
+import hashlib
 import os
 import zlib
 
@@ -17,8 +18,7 @@ from keyflow.llm.warc_bundles import read_bundles, read_seek_table, write_bundle
 def test_pieces_hold_the_tokenizers_ids(spark):
     tokenizers = pytest.importorskip("tokenizers")
     encoder = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
-    texts = [None, "", "It's  a test\n\n of é  x ", "<|endoftext|> 123 !?", "many words here " * 2000, "word"]
+    texts = [None, "", "It's  a test\n\n of é  x ", "<|endoftext|> 123 !?", "a   <|endoftext|>   b<|endoftext|><|endoftext|>\n\n c", "<|endoftext",  "many words here " * 2000, "word"]
     pieces = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     for i, text in enumerate(texts):
         ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -53,6 +53,7 @@ def test_archives_give_back_every_payload(spark, tmp_path):
     assert {i: (r.record_type, r.refers_to) for i, r in rows.items() if r.record_type == "revisit"} == {1: ("revisit", 7), 2: ("revisit", 7)}
     for page_id, _, html in pages:
         assert rows[page_id].payload_bytes == len((html or "").encode())
+        assert rows[page_id].payload_digest == hashlib.sha1((html or "").encode()).hexdigest()
         assert rows[page_id].record_type == "revisit" or rows[page_id].payload == (html or "").encode()
     entry = index.first()
     store, path = fs.FileSystem.from_uri(entry.bundle)
@@ -65,9 +66,11 @@ def test_archives_give_back_every_payload(spark, tmp_path):
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     urls = ["http://a.example.NET/en/1", "https://example.net/de?x", "http://notexample.net", "http://www.bad.org/x/?q", "http://bad.org/y", "no url", None]
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
-    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id int, url string")
+    pages = spark.createDataFrame([(i, u, "own", "own") for i, u in enumerate(urls)], "page_id int, url string, block string, word_0 string")
     listed = spark.createDataFrame([("bad.org/x",), ("bad.org/x",), (None,)], "url string")
-    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules, listed).collect()}
+    judged = filter_urls(pages, rules, listed)
+    assert judged.columns == [*pages.columns, "host", "path", "rule", "verdict"]
+    found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
     assert found == {
         0: ("a.example.net", "/en/1", "example.net/en/", "allow"),
         1: ("example.net", "/de", "net/", "block"),
