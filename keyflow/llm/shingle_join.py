@@ -37,6 +37,8 @@ SMALL_SET = 200
 CUT = np.uint64(int(0.4 * 2**64))
 #: A prefix tree holds at most so many sets and about so many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
+#: Shingles that a task posts at once, which bounds its memory.
+HELD_SHINGLES = 1 << 21
 
 _POSTINGS = "bucket int, hashes binary, docs binary, numbers binary"
 _COUNTS = "part int, docs binary, sizes binary, scores binary"
@@ -130,9 +132,13 @@ def shingle_postings(docs: DataFrame, width: int, percent: int, buckets: int) ->
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s for _, s in shingle_sets(batch["text"], width)]
-            if found:
-                yield record_batch(_POSTINGS, list(_post(batch["doc_id"].to_pylist(), found, percent, buckets)))
+            ids, found, held = batch["doc_id"].to_pylist(), [], 0
+            for i, s in shingle_sets(batch["text"], width):
+                found.append(s)
+                held += len(s)
+                if held >= HELD_SHINGLES or i == len(ids) - 1:
+                    yield record_batch(_POSTINGS, list(_post(ids[i + 1 - len(found) : i + 1], found, percent, buckets)))
+                    found, held = [], 0
 
     return docs.select("doc_id", "text").mapInArrow(post, _POSTINGS)
 
