@@ -38,7 +38,9 @@ CUT = np.uint64(int(0.4 * 2**64))
 #: A prefix tree holds at most so many sets and about so many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 #: Shingles that a task posts at once, which bounds its memory.
-HELD_SHINGLES = 1 << 21
+HELD_SHINGLES = 1 << 20
+#: The numbers of as many documents meet in one part as so many buckets have text of.
+BUCKETS_PER_PART = 16
 
 _POSTINGS = "bucket int, hashes binary, docs binary, numbers binary"
 _COUNTS = "part int, docs binary, sizes binary, scores binary"
@@ -124,7 +126,8 @@ def _add_up(group: pa.Table) -> pa.Table:
 def _shared_scores(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's set size, and a score that is negative if it can't have a partner."""
     buckets = bucket_count(docs)
-    counted = shingle_postings(docs, width, percent, buckets).groupBy("bucket").applyInArrow(lambda group: _count_shared(group, buckets), _COUNTS)
+    parts = -(-buckets // BUCKETS_PER_PART)
+    counted = shingle_postings(docs, width, percent, buckets).groupBy("bucket").applyInArrow(lambda group: _count_shared(group, parts), _COUNTS)
     return counted.groupBy("part").applyInArrow(_add_up, "doc_id long, size long, score long")
 
 
