@@ -1,7 +1,7 @@
 """JSON codecs for the records carried in topic logs.
 
-Decoding parses each value once into a ``VARIANT`` and then checks the JSON
-type of every field before casting it.  Spark's ``from_json`` quietly accepts
+Decoding parses each value once, takes its fields out as ``VARIANT`` values and
+checks the JSON type of each before casting it.  Spark's ``from_json`` quietly accepts
 a quoted number for a decimal field or a number for a string field; the
 variant keeps the JSON type visible, so such records can be rejected.  Each
 decoder returns the input rows with typed columns and an ``error`` column
@@ -11,6 +11,8 @@ Nothing is dropped here: callers split good from bad with ``error``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,73 +26,81 @@ from keyflow.functions.schemas import (
 
 # A local date-time without zone: yyyy-MM-ddTHH:mm:ss with an optional fraction.
 LOCAL_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
+# The common type of line items that have all fields, no others, and amounts within range, as Spark writes it.
+PLAIN_LINES = r"^ARRAY<OBJECT<amount: DECIMAL\((\d|1[0-6]),\d+\), count: BIGINT, item: STRING>>$"
 
 _V = "_v"
 
 
-def _parse_once(df: DataFrame, value: str) -> DataFrame:
-    """Add the parsed value as ``_v``, evaluated once per row.
+def _parse_once(df: DataFrame, value: str, fields: Sequence[str], keep: bool = False) -> DataFrame:
+    """Add ``_v``, a struct of the object's fields as variants, or null if the value isn't one JSON object.
 
     The parse runs inside a generator, which a later filter on the checks
     cannot be pushed through; a plain projection would be inlined into
     every check and re-parse the value each time.  The parser ignores what
-    follows a value, so the value is parsed as the first of exactly two array
-    elements, the second an end marker; anything else has no parsed value.
+    follows a value, so the value is parsed as the first element of an array
+    whose second is the value's own hash: no text can close the array itself
+    and go on.  ``keep`` leaves the parsed array in ``_pair``.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(',"end"]')))
+    digest = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(","), digest, F.lit("]")))
     parsed = df.select("*", F.explode(F.array(pair)).alias("_pair"))
-    ended = (F.try_variant_get("_pair", "$[1]", "string") == "end") & F.try_variant_get("_pair", "$[2]", "variant").isNull()
-    only = F.when(ended, F.try_variant_get("_pair", "$[0]", "variant"))
-    return parsed.select(*df.columns, F.explode(F.array(only)).alias(_V))
+    whole = F.try_variant_get("_pair", "$[1]", "bigint") == digest
+    found = F.when(whole, F.try_variant_get("_pair", "$[0]", f"struct<{','.join(f'{f}:variant' for f in fields)}>"))
+    return parsed.select(*df.columns, *["_pair"] * keep, F.explode(F.array(found)).alias(_V))
+
+
+def _get(v: Column, kind: str) -> Column:
+    return F.try_variant_get(v, "$", kind)
 
 
-def _jtype(v: Column, path: str) -> Column:
-    """JSON type name of ``path`` in variant ``v``: null when absent, VOID for null."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _is_null(v: Column) -> Column:
+    """Whether a field is absent or null."""
+    return v.isNull() | F.is_variant_null(v)
 
 
-def _is_string_or_null(t: Column) -> Column:
-    return t.isNull() | t.isin("STRING", "VOID")
+def _is_string(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL")
+def _is_integer(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "BIGINT", F.lit(False))
 
 
-def _is_object(t: Column) -> Column:
-    return t.startswith("OBJECT")
+def _is_number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    return F.coalesce(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), F.lit(False))
 
 
-def _local_datetime(v: Column, path: str) -> tuple[Column, Column]:
-    """(ok, value) for an optional local date-time text at ``path``."""
-    t = _jtype(v, path)
-    text = F.try_variant_get(v, path, "string")
-    parsed = text.try_cast("timestamp_ntz")
-    is_text = (t == "STRING") & text.rlike(LOCAL_DATETIME_PATTERN) & parsed.isNotNull()
-    ok = t.isNull() | (t == "VOID") | is_text
-    return ok, F.when(is_text, parsed)
+def _local_datetime(v: Column) -> tuple[Column, Column]:
+    """(ok, value) for an optional local date-time text."""
+    text = F.when(_is_string(v), _get(v, "string"))
+    parsed = F.when(text.rlike(LOCAL_DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
+    return _is_null(v) | parsed.isNotNull(), parsed
 
 
 def _line_item_ok(x: Column) -> Column:
-    count_t = _jtype(x, "$.count")
-    amount_t = _jtype(x, "$.amount")
-    count_ok = count_t.isNull() | (count_t == "VOID") | (
-        (count_t == "BIGINT") & F.try_variant_get(x, "$.count", "int").isNotNull()
-    )
-    amount_ok = amount_t.isNull() | (amount_t == "VOID") | (
-        _is_number(amount_t)
-        & F.try_variant_get(x, "$.amount", "decimal(18,2)").isNotNull()
-    )
+    item, count, amount = (x[f] for f in LINE_ITEM_FIELDS)
     return (
-        F.coalesce(_is_object(F.schema_of_variant(x)), F.lit(False))
-        & _is_string_or_null(_jtype(x, "$.item"))
-        & count_ok
-        & amount_ok
+        x.isNotNull()
+        & (_is_null(item) | _is_string(item))
+        & (_is_null(count) | (_is_integer(count) & _get(count, "int").isNotNull()))
+        & (_is_null(amount) | (_is_number(amount) & _get(amount, "decimal(18,2)").isNotNull()))
     )
 
 
-def _only_fields(v: Column, path: str, allowed) -> Column:
-    keys = F.map_keys(F.try_variant_get(v, path, "map<string,variant>"))
+def _lines_ok(items: Column) -> Column:
+    """Whether ``items`` is null or a list of good line items.
+
+    The common type of all lines and the size of their counts settle it for
+    nearly every order; only in others is each field of each line checked.
+    """
+    lines = _get(items, f"array<struct<{','.join(f'{f}:variant' for f in LINE_ITEM_FIELDS)}>>")
+    plain = F.schema_of_variant(items).rlike(PLAIN_LINES) & F.forall(lines, lambda x: _get(x["count"], "int").isNotNull())
+    return _is_null(items) | F.when(plain, True).otherwise(F.coalesce(F.forall(lines, _line_item_ok), F.lit(False)))
+
+
+def _only_fields(keys: Column, allowed: Sequence[str]) -> Column:
     return F.coalesce(F.forall(keys, lambda k: k.isin(*allowed)), F.lit(True))
 
 
@@ -104,58 +114,35 @@ def decode_orders(df: DataFrame, value: str = "value", strict: bool = False) ->
     integer count and numeric amount, and ``orderedDateTime`` absent, null or
     a local date-time text.  Unknown fields are allowed unless ``strict``.
     """
-    v = F.col(_V)
-    time_ok, time_value = _local_datetime(v, "$.orderedDateTime")
-    checked = _parse_once(df, value).select(
+    order_id, location, amount, order_type, items, ordered = (F.col(f"{_V}.{f}") for f in ORDER_FIELDS)
+    time_ok, time_value = _local_datetime(ordered)
+    checked = _parse_once(df, value, ORDER_FIELDS, keep=strict).select(
         "*",
-        _jtype(v, "$.orderId").alias("_t_id"),
-        _jtype(v, "$.locationId").alias("_t_loc"),
-        _jtype(v, "$.finalAmount").alias("_t_amt"),
-        _jtype(v, "$.orderType").alias("_t_type"),
-        _jtype(v, "$.orderLineItems").alias("_t_items"),
-        F.try_variant_get(v, "$.orderId", "int").alias("orderId"),
-        F.try_variant_get(v, "$.locationId", "string").alias("locationId"),
-        F.try_variant_get(v, "$.finalAmount", "decimal(18,2)").alias("finalAmount"),
-        F.try_variant_get(v, "$.orderType", "string").alias("orderType"),
-        F.try_variant_get(v, "$.orderLineItems", f"array<{LINE_ITEM_DDL}>").alias(
-            "orderLineItems"
-        ),
-        F.try_variant_get(v, "$.orderLineItems", "array<variant>").alias("_items"),
-        time_ok.alias("_time_ok"),
+        _get(order_id, "int").alias("orderId"),
+        _get(location, "string").alias("locationId"),
+        _get(amount, "decimal(18,2)").alias("finalAmount"),
+        _get(order_type, "string").alias("orderType"),
+        _get(items, f"array<{LINE_ITEM_DDL}>").alias("orderLineItems"),
         time_value.alias("orderedDateTime"),
     )
-    items_ok = (
-        F.col("_t_items").isNull()
-        | (F.col("_t_items") == "VOID")
-        | (
-            F.col("_t_items").startswith("ARRAY")
-            & F.forall(F.col("_items"), _line_item_ok)
-        )
-    )
     error = (
         F.when(F.col(value).isNull(), F.lit("null value"))
-        .when(v.isNull(), F.lit("malformed JSON"))
-        .when(F.col("_t_id") != "BIGINT", F.lit("orderId is not an integer"))
-        .when(F.col("orderId").isNull(), F.lit("orderId missing or out of range"))
-        .when(F.coalesce(F.col("_t_loc") != "STRING", F.lit(True)), F.lit("locationId is not a string"))
-        .when(~F.coalesce(_is_number(F.col("_t_amt")), F.lit(False)), F.lit("finalAmount is not a number"))
+        .when(F.col(_V).isNull(), F.lit("not one JSON object"))
+        .when(~_is_integer(order_id), F.lit("orderId is not an integer"))
+        .when(F.col("orderId").isNull(), F.lit("orderId out of range"))
+        .when(~_is_string(location), F.lit("locationId is not a string"))
+        .when(~_is_number(amount), F.lit("finalAmount is not a number"))
         .when(F.col("finalAmount").isNull(), F.lit("finalAmount out of range"))
-        .when(
-            F.coalesce(F.col("_t_type") != "STRING", F.lit(True))
-            | ~F.col("orderType").isin(*ORDER_TYPES),
-            F.lit("unknown orderType"),
-        )
-        .when(~items_ok, F.lit("bad orderLineItems"))
-        .when(~F.col("_time_ok"), F.lit("bad orderedDateTime"))
+        .when(~(_is_string(order_type) & F.col("orderType").isin(*ORDER_TYPES)), F.lit("unknown orderType"))
+        .when(~_lines_ok(items), F.lit("bad orderLineItems"))
+        .when(~time_ok, F.lit("bad orderedDateTime"))
     )
     if strict:
-        extra = ~_only_fields(v, "$", ORDER_FIELDS) | ~F.coalesce(
-            F.forall(F.col("_items"), lambda x: _only_fields(x, "$", LINE_ITEM_FIELDS)),
-            F.lit(True),
-        )
-        error = error.when(extra, F.lit("unknown field"))
-    helpers = [c for c in checked.columns if c.startswith("_t_")] + ["_items", "_time_ok", _V]
-    return checked.withColumn("error", error).drop(*helpers)
+        own = F.map_keys(F.try_variant_get("_pair", "$[0]", "map<string,variant>"))
+        of_lines = F.try_variant_get("_pair", "$[0].orderLineItems", "array<map<string,variant>>")
+        known = _only_fields(own, ORDER_FIELDS) & F.coalesce(F.forall(of_lines, lambda x: _only_fields(F.map_keys(x), LINE_ITEM_FIELDS)), F.lit(True))
+        error = error.when(~known, F.lit("unknown field"))
+    return checked.withColumn("error", error).drop("_pair", _V)
 
 
 def decode_stores(df: DataFrame, value: str = "value") -> DataFrame:
@@ -164,23 +151,18 @@ def decode_stores(df: DataFrame, value: str = "value") -> DataFrame:
     Adds ``locationId`` (from the value), the address fields, ``contactNum``
     and ``error``.  A null value is a delete, not an error; callers decide.
     """
-    v = F.col(_V)
-    addr_t = _jtype(v, "$.address")
-    fields_ok = (
-        _is_string_or_null(_jtype(v, "$.locationId"))
-        & _is_string_or_null(_jtype(v, "$.contactNum"))
-        & (addr_t.isNull() | (addr_t == "VOID") | _is_object(addr_t))
-    )
-    for f in ADDRESS_FIELDS:
-        fields_ok = fields_ok & _is_string_or_null(_jtype(v, f"$.address.{f}"))
-    out = _parse_once(df, value).select(
+    location, contact, address = (F.col(f"{_V}.{f}") for f in ("locationId", "contactNum", "address"))
+    parts = [F.try_variant_get(address, f"$.{f}", "variant") for f in ADDRESS_FIELDS]
+    fields_ok = _is_null(address) | F.schema_of_variant(address).startswith("OBJECT")
+    for text in (location, contact, *parts):
+        fields_ok = fields_ok & (_is_null(text) | _is_string(text))
+    out = _parse_once(df, value, ("locationId", "contactNum", "address")).select(
         "*",
-        F.try_variant_get(v, "$.locationId", "string").alias("value_locationId"),
-        *[F.try_variant_get(v, f"$.address.{f}", "string").alias(f) for f in ADDRESS_FIELDS],
-        F.try_variant_get(v, "$.contactNum", "string").alias("contactNum"),
+        _get(location, "string").alias("value_locationId"),
+        *[_get(part, "string").alias(f) for part, f in zip(parts, ADDRESS_FIELDS, strict=True)],
+        _get(contact, "string").alias("contactNum"),
         F.when(F.col(value).isNull(), F.lit(None).cast("string"))
-        .when(v.isNull(), F.lit("malformed JSON"))
-        .when(~F.coalesce(_is_object(F.schema_of_variant(v)), F.lit(False)), F.lit("not an object"))
+        .when(F.col(_V).isNull(), F.lit("not one JSON object"))
         .when(~fields_ok, F.lit("field is not a string"))
         .alias("error"),
     )
@@ -193,18 +175,14 @@ def decode_greetings(df: DataFrame, value: str = "value") -> DataFrame:
     The payload stays in a struct because Spark resolves names without regard
     to case, so ``timeStamp`` would clash with the envelope's ``timestamp``.
     """
-    v = F.col(_V)
-    time_ok, time_value = _local_datetime(v, "$.timeStamp")
-    out = _parse_once(df, value).select(
+    message, sent = F.col(f"{_V}.message"), F.col(f"{_V}.timeStamp")
+    time_ok, time_value = _local_datetime(sent)
+    out = _parse_once(df, value, ("message", "timeStamp")).select(
         "*",
-        F.struct(
-            F.try_variant_get(v, "$.message", "string").alias("message"),
-            time_value.alias("timeStamp"),
-        ).alias("greeting"),
+        F.struct(_get(message, "string").alias("message"), time_value.alias("timeStamp")).alias("greeting"),
         F.when(F.col(value).isNull(), F.lit("null value"))
-        .when(v.isNull(), F.lit("malformed JSON"))
-        .when(~F.coalesce(_is_object(F.schema_of_variant(v)), F.lit(False)), F.lit("not an object"))
-        .when(~_is_string_or_null(_jtype(v, "$.message")), F.lit("message is not a string"))
+        .when(F.col(_V).isNull(), F.lit("not one JSON object"))
+        .when(~(_is_null(message) | _is_string(message)), F.lit("message is not a string"))
         .when(~time_ok, F.lit("bad timeStamp"))
         .alias("error"),
     )

@@ -10,8 +10,8 @@ job or a test runs them.
 
 Copies of a record in a file log are removed with streaming de-duplication
 on (topic, partition, offset).  Without a watermark that state keeps every
-id seen; jobs that accept ``dedupe_within`` bound it to that delay of event
-time instead.  A broker log has no copies, so ``dedupe=False`` skips it.
+id seen.  A broker log has no copies, so ``dedupe=False`` skips it.  The
+orders application (``orders_app``) remembers offsets by partition instead.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from keyflow.functions.schemas import (
     GREETING_TOPICS,
     RECORD_ID,
 )
-from keyflow.operators import aggregates, quality, windows
+from keyflow.operators import aggregates, quality
 from keyflow.plans import greetings as greeting_plans
 from keyflow.plans import orders as order_plans
 from keyflow.sources import logs
@@ -57,91 +57,6 @@ def good_order_stream(spark: SparkSession, source: str, dedupe: bool = True, max
     return _dedupe(good, dedupe)
 
 
-# ---- ingest with dead letters and an error budget -------------------------------------
-
-
-class IngestState:
-    """Output folders of the continuous ingest job, all written per batch id."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-        self.bad_counts = UpsertTable(f"{self.path}/bad_counts", ["partition"])
-
-    def orders(self, spark: SparkSession) -> DataFrame:
-        return self._committed(spark, "orders")
-
-    def dead_letters(self, spark: SparkSession) -> DataFrame:
-        return self._committed(spark, "dead_letters")
-
-    def _committed(self, spark: SparkSession, name: str) -> DataFrame:
-        done = self.bad_counts.batches(spark)
-        rows = spark.read.parquet(f"{self.path}/{name}")
-        if done is None:
-            return rows.filter(F.lit(False)).drop("batch_id")
-        return rows.join(done.select("batch_id").distinct(), "batch_id", "left_semi").drop("batch_id")
-
-    def process(self, batch: DataFrame, batch_id: int, budget: int | None = 10) -> None:
-        """Decode one batch, write good orders and dead letters, and apply the error budget.
-
-        Bad-record counts per partition are kept across batches and
-        restarts.  With a ``budget``, the batch fails (and writes nothing)
-        when a partition's bad records would exceed it; the error names the
-        offset of the first record past the budget.
-        """
-        spark = batch.sparkSession
-        decoded = codec.decode_orders(batch).persist()
-        before = self.bad_counts.read(spark, before=batch_id)
-        bad_rows = quality.bad(decoded).select("partition", "offset")
-        counts = bad_rows.groupBy("partition").agg(F.count(F.lit(1)).alias("batch_bad"))
-        if before is not None:
-            counts = counts.join(before, "partition", "full").select(
-                "partition",
-                F.coalesce("batch_bad", F.lit(0)).alias("batch_bad"),
-                F.coalesce("bad_count", F.lit(0)).alias("_before"),
-            )
-        else:
-            counts = counts.withColumn("_before", F.lit(0).cast("bigint"))
-        if budget is not None:
-            from pyspark.sql import Window
-
-            nth = F.row_number().over(Window.partitionBy("partition").orderBy("offset"))
-            failing = (
-                bad_rows.withColumn("_n", nth)
-                .join(counts.select("partition", "_before"), "partition", "left")
-                .filter((F.col("_n") <= budget + 1) & (F.coalesce("_before", F.lit(0)) + F.col("_n") > budget))
-                .select("partition", "offset")
-                .orderBy("partition", "offset")
-                .take(1)
-            )
-            if failing:
-                decoded.unpersist()
-                p, o = failing[0]
-                raise RuntimeError(f"error budget exhausted in partition {p} at offset {o}")
-        good = quality.good(decoded).select(*order_plans.ORDER_COLUMNS)
-        good.write.mode("overwrite").parquet(f"{self.path}/orders/batch_id={int(batch_id)}")
-        quality.dead_letters(decoded).write.mode("overwrite").parquet(
-            f"{self.path}/dead_letters/batch_id={int(batch_id)}"
-        )
-        totals = counts.select("partition", (F.col("batch_bad") + F.col("_before")).alias("bad_count"))
-        self.bad_counts.write_batch(totals, batch_id)
-        decoded.unpersist()
-
-
-def start_ingest_orders(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, budget: int | None = 10,
-    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Continuously decode the orders log into typed orders and dead letters.
-
-    Each batch's outputs are written under its batch id, so a retried batch
-    overwrites its own folders and leaves one copy; the batch's bad-count
-    update commits it.  ``budget=None`` only counts bad records.
-    """
-    stream = _dedupe(logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger), True)
-    state = IngestState(out_path)
-    return _start(stream, checkpoint, trigger, mode="append", foreach_batch=lambda df, bid: state.process(df, bid, budget))
-
-
 # ---- order totals -------------------------------------------------------------------
 
 
@@ -187,68 +102,7 @@ def merge_totals_batch(table: UpsertTable, batch: DataFrame, batch_id: int, comp
     table.write_batch(merged, batch_id, snapshot=compact)
 
 
-# ---- windowed totals with exact grace ---------------------------------------------
-
-
-class WindowTotalsState:
-    """Stored state of the exact-grace window job: stream time per partition and window totals."""
-
-    def __init__(self, path: str):
-        self.stream_time = UpsertTable(f"{path}/stream_time", ["partition"])
-        self.windows = UpsertTable(f"{path}/windows", ["locationId", "orderType", "window_start"])
-
-    def process(self, batch: DataFrame, batch_id: int, size_ms: int = 30_000, grace_ms: int = 15_000) -> None:
-        """Tag one batch in offset order per partition, carrying stream time, and upsert windows.
-
-        Within a batch, each partition's records must come after those of
-        earlier batches, as a log consumer reads them.  Everything is
-        computed from state as of the batches before ``batch_id``.
-        """
-        spark = batch.sparkSession
-        batch = batch.persist()
-        carry = self.stream_time.read(spark, before=batch_id)
-        carry = None if carry is None else carry.select("partition", F.col("stream_ms").alias("carry_ms"))
-        timed = windows.assign_event_time(batch, carry=carry)
-        tagged = windows.tag_lateness(timed, size_ms, grace_ms)
-        kept = tagged.filter(F.col("event_ms").isNotNull() & (F.col("tag") != windows.DROPPED))
-        delta = order_plans.window_totals(kept, size_ms)
-        old = self.windows.read(spark, before=batch_id)
-        if old is not None:
-            old = old.select("locationId", "orderType", "window_start",
-                             F.col("order_count").alias("_c"), F.col("revenue").alias("_r"))
-            delta = delta.join(old, ["locationId", "orderType", "window_start"], "left").select(
-                "locationId", "orderType", "window_start", "window_end",
-                (F.col("order_count") + F.coalesce(F.col("_c"), F.lit(0))).alias("order_count"),
-                (F.col("revenue") + F.coalesce(F.col("_r"), F.lit(0))).cast("decimal(28,2)").alias("revenue"),
-            )
-        self.windows.write_batch(delta, batch_id)
-        new_time = timed.groupBy("partition").agg(F.max("stream_ms").alias("stream_ms"))
-        if carry is not None:
-            new_time = new_time.join(carry, "partition", "full").select(
-                "partition", F.greatest("stream_ms", "carry_ms").alias("stream_ms")
-            )
-        self.stream_time.write_batch(new_time, batch_id)
-        batch.unpersist()
-
-
-def start_window_totals_exact(
-    spark: SparkSession, source: str, state_path: str, checkpoint: str,
-    trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
-    size_ms: int = 30_000, grace_ms: int = 15_000,
-) -> StreamingQuery:
-    """Windowed store totals with lateness judged per partition in offset order.
-
-    The result does not depend on how the input is cut into batches; read
-    it with ``WindowTotalsState(state_path).windows.read(spark)``.
-    """
-    state = WindowTotalsState(state_path)
-    rows = good_order_stream(spark, source, True, max_files_per_trigger).select(
-        "topic", "partition", "offset", "orderedDateTime", "locationId", "orderType", "finalAmount"
-    )
-    return _start(
-        rows, checkpoint, trigger, mode="append",
-        foreach_batch=lambda df, bid: state.process(df, bid, size_ms, grace_ms),
-    )
+# ---- windowed totals by watermark ---------------------------------------------------
 
 
 def start_window_totals_watermark(
@@ -352,21 +206,23 @@ def start_greetings_uppercase(
 
 
 def start_alphabet_join(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, delay: str,
+    spark: SparkSession, source: str, out_path: str, checkpoint: str, delay: str, how: str = "inner",
     trigger: Mapping | None = None, max_files_per_trigger: int | None = None, bound_seconds: int = 5,
 ) -> StreamingQuery:
-    """Inner interval join of abbreviations and descriptions, state bounded by watermarks.
+    """Interval join of abbreviations and descriptions (inner, left or full), state bounded by watermarks.
 
     ``delay`` must be at least the greatest lateness of record time in the
-    input; then every pair is emitted exactly once.
+    input; then every pair is emitted exactly once.  A record without a partner
+    is emitted, with nulls for the other side, once the watermark has passed all
+    times at which one could still come, and is forgotten then.
     """
     def side(topic: str, name: str) -> DataFrame:
         s = logs.read_log_stream(spark, source, [topic], max_files_per_trigger)
         s = s.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
         s = s.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_ID))
         return s.select(
-            F.col("key").alias(f"{name}_key"), F.col("value").alias(name),
-            F.col("timestamp").alias(f"{name}_ts"), F.col("offset").alias(f"{name}_offset"),
+            F.col("key").alias(f"{name}_key"), F.col("value").alias(name), F.col("timestamp").alias(f"{name}_ts"),
+            F.col("partition").alias(f"{name}_partition"), F.col("offset").alias(f"{name}_offset"),
         )
 
     a = side(ABBREVIATIONS_TOPIC, "abbreviation")
@@ -377,9 +233,10 @@ def start_alphabet_join(
         & (F.col("abbreviation_ts") > F.col("description_ts") - bound)
         & (F.col("abbreviation_ts") < F.col("description_ts") + bound)
     )
-    pairs = a.join(d, cond, "inner").select(
-        F.col("abbreviation_key").alias("key"), "abbreviation", "description",
-        "abbreviation_ts", "description_ts", "abbreviation_offset", "description_offset",
+    pairs = a.join(d, cond, how).select(
+        F.coalesce("abbreviation_key", "description_key").alias("key"), "abbreviation", "description",
+        "abbreviation_ts", "description_ts", "abbreviation_partition", "abbreviation_offset",
+        "description_partition", "description_offset",
     )
     return _start(pairs, checkpoint, trigger, path=out_path)
 

@@ -68,6 +68,12 @@ BAD_VALUES = [
     order(1, "s", "1.00", "GENERAL", when="2024-03-01T10:00:00Z"),
     '{"orderId":1,"locationId":5,"finalAmount":1.0,"orderType":"GENERAL"}',
     '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL","orderLineItems":[{"item":"x","count":1,"amount":"2.00"}]}',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL","orderLineItems":[{"item":"x","count":3000000000,"amount":2.0}]}',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL","orderLineItems":[null,{"item":"x","count":1,"amount":2.0}]}',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL","orderLineItems":[{"item":"x","count":1,"amount":12345678901234567.0}]}',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL"},"end"] trailing text',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL"} {}',
+    '{"orderId":1,"locationId":"s","finalAmount":1.0,"orderType":"GENERAL"},{}',
     None,
 ]
 
