@@ -191,11 +191,11 @@ def append_orders_by_type(log: DataFrame, out_dir: str, partitions: int = 8) ->
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
     )
+    # One number for both topics, also if the last run had no orders for one of them.
+    run = 1 + max(sinks.last_run(spark, f"{out_dir}/{topic}") for topic in TYPE_BY_TOPIC)
     for topic in TYPE_BY_TOPIC:
         path = f"{out_dir}/{topic}"
         new = sinks.not_yet_written(routed.filter(F.col("topic") == topic), path)
-        written = sinks.written_log(spark, path)
-        run = 1 + ((written.agg(F.max("run")).first()[0] or 0) if written is not None else 0)
         numbered = sinks.number_offsets(
             new,
             ["timestamp", "source_partition", "source_offset"],
@@ -235,9 +235,9 @@ def encode_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
-def _keyed_by_store(spark: SparkSession, log_dir: str, partitions: int) -> DataFrame:
-    rows = good_orders(spark, log_dir, ["partition", "offset", "timestamp", "locationId", "value"])
-    return rows.select(
+def _keyed_by_store(log: DataFrame, partitions: int) -> DataFrame:
+    good = quality.good(codec.decode_orders(log)).select("partition", "offset", "timestamp", "locationId", "value")
+    return logs.distinct_records(good).select(
         F.lit("orders_by_store").alias("topic"),
         sinks.partition_for(F.col("locationId"), partitions).alias("partition"),
         "timestamp",
@@ -266,14 +266,30 @@ def write_orders_by_store(spark: SparkSession, log_dir: str, partitions: int = 8
     Offsets run 0, 1, 2, ... per output partition in (source timestamp,
     source partition, source offset) order.
     """
-    return _numbered_by_store(_keyed_by_store(spark, log_dir, partitions))
+    return _numbered_by_store(_keyed_by_store(order_log(spark, log_dir), partitions))
 
 
-def write_orders_by_store_job(spark: SparkSession, log_dir: str, out_path: str, partitions: int = 8) -> None:
-    """Append good orders that earlier runs haven't written to the store-keyed log, continuing its offsets."""
-    new = sinks.not_yet_written(_keyed_by_store(spark, log_dir, partitions), out_path)
+def append_orders_by_store(log: DataFrame, out_path: str, partitions: int = 8) -> None:
+    """Append the good orders of ``log`` that earlier runs haven't written to the store-keyed log.
+
+    ``log`` holds order records from the start of each partition.  Offsets
+    continue after those of earlier runs; ``run`` numbers the run, from 1.
+    """
+    spark = log.sparkSession
+    new = sinks.not_yet_written(_keyed_by_store(log, partitions), out_path)
     rows = _numbered_by_store(new, sinks.last_offsets(spark, out_path))
-    sinks.append_log(rows.withColumn("topic", F.lit("orders_by_store")), out_path)
+    run = 1 + sinks.last_run(spark, out_path)
+    sinks.append_log(rows.withColumns({"topic": F.lit("orders_by_store"), "run": F.lit(run)}), out_path)
+
+
+def orders_by_store(spark: SparkSession, out_path: str) -> DataFrame:
+    """All records that ``append_orders_by_store`` has written to ``out_path``."""
+    return sinks.written_log(spark, out_path).drop("topic")
+
+
+def write_orders_by_store_job(spark: SparkSession, log_dir: str, out_path: str, partitions: int = 8) -> None:
+    """Append new good orders to the store-keyed log."""
+    append_orders_by_store(order_log(spark, log_dir), out_path, partitions)
 
 
 def read_orders_from_offsets(

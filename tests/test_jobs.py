@@ -33,6 +33,14 @@ def test_routing_job_appends_only_new_orders(spark, scratch):
         assert [o for o, _ in own] == list(range(len(own))) and [n for _, n in own] == sorted(n for _, n in own)
 
 
+def test_a_run_has_one_number_for_both_types(spark, scratch):
+    values = [order(i, "s", "1.00", "GENERAL" if i < 3 else "RESTAURANT") for i in range(6)]
+    log, out = spark.createDataFrame(order_rows(values), ENVELOPE), f"{scratch}/routed"
+    for seen in (3, 6):
+        orders.append_orders_by_type(log.filter(F.col("offset") < seen), out, partitions=2)
+    assert {(r.topic, r.run) for r in orders.routed_orders(spark, out).collect()} == {("general_orders", 1), ("restaurant_orders", 2)}
+
+
 def test_store_keyed_log_appends_only_new_orders(spark, scratch):
     out = f"{scratch}/by_store"
     for rounds in (2, 2, 3):
@@ -41,6 +49,7 @@ def test_store_keyed_log_appends_only_new_orders(spark, scratch):
         orders.write_orders_by_store_job(spark, folder, out, partitions=2)
     log = spark.read.parquet(out).collect()
     assert sorted(r.source_offset for r in log) == list(range(12))
+    assert all(r.run == (1 if r.source_offset < 8 else 2) for r in log)
     for part in {r.partition for r in log}:
         own = sorted(r.offset for r in log if r.partition == part)
         assert own == list(range(len(own)))
