@@ -32,24 +32,23 @@ def interval_join(
     bound_ms: int = 5_000,
     how: str = "inner",
     inclusive: bool = False,
-    right_id: Sequence[str] | None = None,
 ) -> DataFrame:
     """Pairs of left and right rows with equal ``key`` and times under ``bound_ms`` apart.
 
     ``how`` is ``inner``, ``left`` or ``full``.  With ``inclusive`` a
     difference of exactly ``bound_ms`` also joins.  Column names of the two
-    sides must be disjoint except for ``key``.  For ``full``, ``right_id``
-    names the right columns identifying a record (default: all of them).
-    Unmatched rows get nulls on the other side; the result has one ``key``.
+    sides must be disjoint except for ``key``.  Unmatched rows get nulls on the other side; the result has one ``key``.
     """
     if how not in ("inner", "left", "full"):
         raise ValueError(f"unsupported join type {how!r}")
     lk, rk = "_lkey", "_rkey"
-    l = left.withColumnRenamed(key, lk).withColumn("_lb", time_bucket(F.col(left_ms), bound_ms))
-    r = right.withColumnRenamed(key, rk).withColumn("_rb0", time_bucket(F.col(right_ms), bound_ms))
+    # Buckets and the test of closeness are never null, so Spark infers no filter
+    # for one use of a side only, and both uses share what lies below.
+    l = left.withColumnRenamed(key, lk).withColumn("_lb", F.coalesce(time_bucket(F.col(left_ms), bound_ms), F.lit(0)))
+    r = right.withColumnRenamed(key, rk).withColumn("_rb0", F.coalesce(time_bucket(F.col(right_ms), bound_ms), F.lit(0)))
     r = r.withColumn("_rb", F.explode(F.array(F.col("_rb0") - 1, F.col("_rb0"), F.col("_rb0") + 1)))
     diff = F.abs(F.col(left_ms) - F.col(right_ms))
-    close = diff <= F.lit(bound_ms) if inclusive else diff < F.lit(bound_ms)
+    close = F.coalesce(diff <= F.lit(bound_ms) if inclusive else diff < F.lit(bound_ms), F.lit(False))
     cond = (F.col(lk) == F.col(rk)) & (F.col("_lb") == F.col("_rb")) & close
     joined = l.join(r, cond, "inner" if how == "inner" else "left")
     out_key = F.coalesce(F.col(lk), F.col(rk)).alias(key)
@@ -58,11 +57,14 @@ def interval_join(
     pairs = joined.select(out_key, *left_cols, *right_cols)
     if how != "full":
         return pairs
-    ids = list(right_id) if right_id else right_cols
-    matched = joined.filter(F.col(rk).isNotNull()).select(F.col(rk).alias(key), *ids).distinct()
-    unmatched = right.join(matched, [key, *ids], "left_anti")
+    # A right record is unmatched if none of its copies finds a left one.  Equal
+    # records fare alike, so as many are unmatched as each bucket has copies left.
+    lonely = r.join(l, cond, "left_anti").groupBy(rk, *right_cols)
+    places = [F.count_if(F.col("_rb") - F.col("_rb0") == shift) for shift in (-1, 0, 1)]
+    unmatched = lonely.agg(F.least(*places).cast("int").alias("_left"))
+    unmatched = unmatched.withColumn("_left", F.explode(F.array_repeat(F.lit(0), F.col("_left"))))
     filler = [F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols]
-    return pairs.unionByName(unmatched.select(key, *filler, *right_cols))
+    return pairs.unionByName(unmatched.select(F.col(rk).alias(key), *filler, *right_cols))
 
 
 def asof_join(
@@ -117,12 +119,17 @@ def asof_join(
     w = Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_state").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    both = tagged_e.unionByName(tagged_t).withColumn("_in", F.last("_state", ignorenulls=True).over(w))
+    # The join below needs these values; asked for here, both of its sides are filtered alike.
+    both = tagged_e.unionByName(tagged_t).filter("_k is not null and _b is not null")
+    both = both.withColumn("_in", F.last("_state", ignorenulls=True).over(w))
     # The last table record of each bucket, carried into later buckets.  It is
     # taken from the windowed rows, already clustered by (key, bucket), so
     # events are read once and the two uses share one exchange.
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = both.groupBy("_k", "_b").agg(F.max("_state").alias("_bstate")).select(
+    # The count keeps Spark from dropping a ``distinct`` below ``both`` in this
+    # use alone, which would read the input again.
+    last = both.groupBy("_k", "_b").agg(F.max("_state").alias("_bstate"), F.count(F.lit(1)).alias("_rows"))
+    carry = last.filter("_rows > 0").select(
         "_k", "_b", F.last("_bstate", ignorenulls=True).over(earlier).alias("_carry")
     )
     within = both.filter(F.col("_side") == 1)

@@ -70,9 +70,13 @@ def cumulative(
     # The per-bucket table is taken from the windowed rows, which are already
     # clustered by (keys, bucket): no new shuffle, and both uses of ``d`` share
     # one exchange, so the input is computed once.
+    # Greatest and least values don't depend on repeated rows, so Spark would drop
+    # a ``distinct`` below ``d`` in this use alone and read the input again; the
+    # count of rows keeps it.
     per_bucket = d.groupBy(*keys, _BUCKET).agg(
-        *[_KINDS[kind](col).alias(f"_bt_{name}") for name, (kind, col, _) in aggs.items()]
-    )
+        *[_KINDS[kind](col).alias(f"_bt_{name}") for name, (kind, col, _) in aggs.items()],
+        F.count(F.lit(1)).alias("_rows"),
+    ).filter("_rows > 0")
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *keys,

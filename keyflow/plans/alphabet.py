@@ -51,10 +51,7 @@ def interval_join(spark: SparkSession, log_dir: str, how: str = "inner", bound_m
     """Abbreviation and description records of a key less than ``bound_ms`` apart."""
     left = _side(alphabet_records(spark, log_dir, ABBREVIATIONS_TOPIC), "abbreviation")
     right = _side(alphabet_records(spark, log_dir, DESCRIPTIONS_TOPIC), "description")
-    pairs = joins.interval_join(
-        left, right, "key", "abbreviation_ms", "description_ms", bound_ms, how,
-        right_id=["description_partition", "description_offset"],
-    )
+    pairs = joins.interval_join(left, right, "key", "abbreviation_ms", "description_ms", bound_ms, how)
     return pairs.select(*PAIR_COLUMNS)
 
 

@@ -53,7 +53,7 @@ def test_interval_join_against_nested_loops(spark, how, bound):
     rrows, right = _events(spark, 2, 120, keys="AAABD")
     left = left.select("key", F.col("ms").alias("lms"), F.col("offset").alias("lo"))
     right = right.select("key", F.col("ms").alias("rms"), F.col("offset").alias("ro"))
-    out = joins.interval_join(left, right, "key", "lms", "rms", bound, how, right_id=["ro"]).collect()
+    out = joins.interval_join(left, right, "key", "lms", "rms", bound, how).collect()
     got = sorted(((r.key, r.lo, r.ro) for r in out), key=repr)
     pairs = [(l[0], l[3], r[3]) for l in lrows for r in rrows if l[0] == r[0] and abs(l[1] - r[1]) < bound]
     want = list(pairs)
