@@ -1,14 +1,20 @@
-"""Sales reports on good orders: items, discounts, days and states, and what re-sent records add."""
+"""Sales reports on good orders: items, discounts, days and states, weeks compared, stores without records, and what re-sent records add."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions import timefn
 from keyflow.operators import aggregates, quality
 from keyflow.plans import orders
 from keyflow.sources import logs
 
+HOUR_MS = 3_600_000
+WEEK_MS = 7 * 24 * HOUR_MS
+
 
 def order_lines_revenue(spark: SparkSession, log_dir: str) -> DataFrame:
     """Units, revenue, orders and discounts per item name; lines without an item form one row.
@@ -92,3 +98,51 @@ def store_history(spark: SparkSession, log_dir: str) -> DataFrame:
     return rows.select(
         F.col("key").alias("locationId"), F.col("timestamp").alias("valid_from"), "valid_to", *orders.STORE_COLUMNS[1:]
     )
+
+
+def reconcile_stores(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Each store id with its sales, whether it has a live record, and other spellings of it.
+
+    Spellings of an id differ only in the case of A to Z or in spaces at either end.
+    """
+    totals = orders.store_order_totals(spark, log_dir).groupBy("locationId").agg(
+        F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue")
+    )
+    records = orders.build_store_table(spark, log_dir).select("locationId", F.lit(True).alias("has_record"))
+    letters = string.ascii_uppercase
+    plain = F.translate(F.trim("locationId"), letters, letters.lower())
+    spellings = F.sort_array(F.collect_list("locationId").over(Window.partitionBy(plain)))
+    return totals.join(records, "locationId", "full").select(
+        "locationId",
+        F.coalesce("order_count", F.lit(0)).alias("order_count"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce("has_record", F.lit(False)).alias("has_record"),
+        F.filter(spellings, lambda other: other != F.col("locationId")).alias("other_spellings"),
+    )
+
+
+def store_week_over_week(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Each store's orders and revenue per UTC hour beside those of the same hour a week earlier.
+
+    A store has a row for each hour with orders in either week, up to the last
+    hour of the log.  The earlier values are null where the log starts later.
+    """
+    rows = orders.good_orders(spark, log_dir, ["partition", "offset", "timestamp", "locationId", "finalAmount"])
+    hour = timefn.window_start_millis(timefn.instant_to_millis("timestamp"), HOUR_MS)
+    hours = aggregates.revenue_totals(rows.withColumn("hour", hour), ["locationId", "hour"])
+    # Each hour's totals also go to the hour a week later, as its earlier values.
+    moved = hours.withColumn("shift", F.explode(F.array(F.lit(0), F.lit(WEEK_MS)))).withColumn("hour", F.col("hour") + F.col("shift"))
+    both = moved.groupBy("locationId", "hour").agg(
+        *(F.sum(F.when(F.col("shift") == shift, F.col(c)).otherwise(0)).alias(prefix + c)
+          for shift, prefix in ((0, ""), (WEEK_MS, "previous_")) for c in ("order_count", "revenue"))
+    )
+    first, last = (hours.agg(f("hour")).scalar() for f in (F.min, F.max))
+    known = F.col("hour") - WEEK_MS >= first
+    return both.filter(F.col("hour") <= last).select(
+        "locationId",
+        timefn.millis_to_ntz("hour").alias("hour_start"),
+        "order_count",
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.when(known, F.col("previous_order_count")).alias("previous_count"),
+        F.when(known, F.col("previous_revenue").cast("decimal(28,2)")).alias("previous_revenue"),
+    )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -308,60 +308,48 @@ def start_word_windows(
     return _start(out, checkpoint, trigger, path=out_path)
 
 
-def _sliding_counts(span_ms: int):
-    """State step for ``applyInPandasWithState``: counts in ``[t - span, t]`` per record time."""
+def sliding_counts_table(path: str) -> UpsertTable:
+    return UpsertTable(path, ["key", "window_end"])
 
-    def step(key, batches, state):
-        import bisect
 
-        import pandas as pd
-
-        kept = list(state.get[0]) if state.exists else []
-        new = sorted(int(t) for pdf in batches for t in pdf["ms"].tolist())
-        if not new:
-            return
-        times = sorted(kept + new)
-        ends = sorted(set(new))
-        counts = [bisect.bisect_right(times, t) - bisect.bisect_left(times, t - span_ms) for t in ends]
-        horizon = times[-1] - span_ms
-        state.update((times[bisect.bisect_left(times, horizon):],))
-        yield pd.DataFrame({"key": [key[0]] * len(ends), "end_ms": ends, "count": counts})
-
-    return step
+def _sliding_counts(changed: DataFrame, span_ms: int) -> DataFrame:
+    """Counts in ``[t - span, t]`` for the record times in the second half of each changed window."""
+    end = timefn.instant_to_millis(F.col("part.end"))
+    rows = changed.select("key", end.alias("end"), F.inline("seen"))
+    frame = Window.partitionBy("key", "end").orderBy("ms").rangeBetween(-span_ms, 0)
+    counted = rows.withColumn("count", F.count(F.lit(1)).over(frame)).filter(F.col("ms") >= F.col("end") - span_ms)
+    return counted.groupBy("key", "end", "ms").agg(F.max("count").alias("count")).select(
+        "key",
+        timefn.millis_to_ntz(F.col("ms") - span_ms).alias("window_start"),
+        timefn.millis_to_ntz(F.col("ms")).alias("window_end"),
+        "count",
+    )
 
 
 def start_word_sliding_count(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str,
+    spark: SparkSession, source: str, table_path: str, checkpoint: str,
     trigger: Mapping | None = None, max_files_per_trigger: int | None = None,
-    span_ms: int = 5_000, delay: str = "1 minute",
+    span_ms: int = 5_000, lateness: str | None = None,
 ) -> StreamingQuery:
-    """For each word key and record time t, the key's records in ``[t - span, t]``, continuously.
-
-    Per key, the state keeps only the record times within ``span_ms`` of the
-    latest one.  Counts are exact when each key's records arrive in time
-    order; a record older than times already counted is counted for itself
-    but does not revise earlier rows.  The batch ``word_sliding_count`` is
-    exact for any arrival order.
+    """For each word key and record time t, the key's records in ``[t - span, t]``, kept current in a table.
+
+    A record that comes late also corrects the stored counts of later times.
+    The state holds the records of each key in windows twice as long as the
+    span, of which each starts in the middle of the one before, so that all that
+    a count needs is in one window; a copy of a record adds nothing to it.  With
+    ``lateness`` (like ``1 hour``), windows that end so long before the latest
+    record leave the state, and records for them are dropped.  Without it none
+    is lost, and the state grows with the log.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     stream = logs.read_log_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    rows = stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull()).withWatermark("timestamp", delay)
-    rows = rows.dropDuplicatesWithinWatermark(list(RECORD_ID)).select("key", timefn.instant_to_millis("timestamp").alias("ms"))
-    counted = rows.groupBy("key").applyInPandasWithState(
-        _sliding_counts(span_ms),
-        outputStructType="key string, end_ms long, count long",
-        stateStructType="times array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    out = counted.select(
-        "key",
-        timefn.millis_to_ntz(F.col("end_ms") - F.lit(span_ms)).alias("window_start"),
-        timefn.millis_to_ntz(F.col("end_ms")).alias("window_end"),
-        "count",
-    )
-    return _start(out, checkpoint, trigger, path=out_path)
+    rows = stream.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+    if lateness is not None:
+        rows = rows.withWatermark("timestamp", lateness)
+    part = F.window("timestamp", f"{2 * span_ms} milliseconds", f"{span_ms} milliseconds").alias("part")
+    record = F.struct(timefn.instant_to_millis("timestamp").alias("ms"), "partition", "offset")
+    seen = rows.groupBy("key", part).agg(F.collect_set(record).alias("seen"))
+    table = sliding_counts_table(table_path)
+    return _start(seen, checkpoint, trigger, foreach_batch=lambda df, bid: table.write_batch(_sliding_counts(df, span_ms), bid))
 
 
 def start_word_count_changelog(

@@ -75,3 +75,32 @@ def test_stored_tables_answer_the_store_report(spark, log_dir):
     assert all(list(r.windows) == sorted(r.windows) for r in rows)
     assert all(r.windows == [] for r in results.store_report_from_tables(spark, log_dir, from_time="2024-03-11T00:00:00", to_time="2024-03-10T00:00:00").collect())
     assert results.store_report_from_tables(spark, log_dir, "no such store").count() == 0
+
+
+def test_stores_are_reconciled(spark, log_dir, good):
+    def plain(store):
+        return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in store.strip(" "))
+
+    records = {r.locationId for r in orders.build_store_table(spark, log_dir).collect()}
+    count, revenue = Counter(o.locationId for o in good), Counter()
+    for order in good:
+        revenue[order.locationId] += order.finalAmount
+    ids = records | set(count)
+    got = {r.locationId: tuple(r)[1:] for r in sales.reconcile_stores(spark, log_dir).collect()}
+    others = {i: sorted(o for o in ids if o != i and plain(o) == plain(i)) for i in ids}
+    assert got == {i: (count[i], revenue[i], i in records, others[i]) for i in ids}
+
+
+def test_weeks_are_compared_by_hour(spark, log_dir, good):
+    week, totals = dt.timedelta(days=7), defaultdict(lambda: [0, 0])
+    for order in good:
+        hour = order.timestamp.replace(minute=0, second=0, microsecond=0)
+        totals[order.locationId, hour][0] += 1
+        totals[order.locationId, hour][1] += order.finalAmount
+    first, last = min(h for _, h in totals), max(h for _, h in totals)
+    want = {}
+    for store, hour in {*totals, *((s, h + week) for s, h in totals if h + week <= last)}:
+        before = tuple(totals.get((store, hour - week), (0, 0))) if hour - week >= first else (None, None)
+        want[store, hour] = (*totals.get((store, hour), (0, 0)), *before)
+    got = sales.store_week_over_week(spark, log_dir).collect()
+    assert len(got) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in got} == want
