@@ -31,6 +31,30 @@ def record_batch(names: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
+def lean_batches(run: Callable) -> Callable:
+    """``run``, a function for ``mapInArrow``, that gives back the memory which Arrow keeps for later batches.
+
+    Python workers stay between tasks, and what they keep adds up in an executor.
+    """
+
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return lean
+
+
+def lean_group(run: Callable) -> Callable:
+    """As ``lean_batches``, for a function of one group for ``applyInArrow``."""
+
+    def lean(group: pa.Table) -> pa.Table:
+        result = run(group)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return lean
+
+
 #: Bytes of text whose hashes meet in one bucket at most, which bounds a task's memory.
 BUCKET_BYTES = 128 << 20
 
@@ -51,4 +75,4 @@ def add_columns(df: DataFrame, fields: str, compute: Callable[[pa.RecordBatch],
         for batch in batches:
             yield pa.record_batch([*(batch[n] for n in old), *map(pa.array, compute(batch))], names=names)
 
-    return df.mapInArrow(add, T.StructType([*kept, *new]))
+    return df.mapInArrow(lean_batches(add), T.StructType([*kept, *new]))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.llm.packed import bucket_count, pack, record_batch, unpack
+from keyflow.llm.packed import bucket_count, lean_batches, lean_group, pack, record_batch, unpack
 from keyflow.llm.storage import small_enough, stored, table
 from keyflow.llm.textbytes import mix, prefix_sums, repeats, span_hashes, text_slices
 
@@ -202,13 +202,13 @@ def _repeated_windows(length: int):
 
 def repeated_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte runs, possibly overlapping, of texts that repeated strings of ``length`` bytes cover; ``docs`` has ``row_key`` and ``text``."""
-    posted = docs.select("row_key", "text").mapInArrow(_post_anchors(length, buckets), _ANCHORS)
-    spans = stored(posted.groupBy("bucket").applyInArrow(_repeated_anchors, _SPANS), "repeated-anchors")
+    posted = docs.select("row_key", "text").mapInArrow(lean_batches(_post_anchors(length, buckets)), _ANCHORS)
+    spans = stored(posted.groupBy("bucket").applyInArrow(lean_group(_repeated_anchors), _SPANS), "repeated-anchors")
     part = F.pmod("row_key", F.lit(buckets)).alias("part")
-    edges = spans.where("open").select("row_key", "start", "windows", "bucket").groupBy(part).applyInArrow(_gather_spans, _GATHERED)
+    edges = spans.where("open").select("row_key", "start", "windows", "bucket").groupBy(part).applyInArrow(lean_group(_gather_spans), _GATHERED)
     edges = stored(edges, "repeat-edges")
     open_docs = docs.select("row_key", "text").join(small_enough(edges.select("row_key")), "row_key", "left_semi").join(edges, "row_key")
-    windows = open_docs.mapInArrow(_post_windows(length), _WINDOWS).groupBy("bucket").applyInArrow(_repeated_windows(length), _RUNS)
+    windows = open_docs.mapInArrow(lean_batches(_post_windows(length)), _WINDOWS).groupBy("bucket").applyInArrow(lean_group(_repeated_windows(length)), _RUNS)
     return spans.where("inner").selectExpr("row_key", "start", f"start + windows - 1 + {length} as stop").union(windows)
 
 
@@ -259,14 +259,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     buckets = bucket_count(docs)
     part = F.pmod("row_key", F.lit(buckets)).alias("part")
-    merged = repeated_runs(keyed, length, buckets).groupBy(part).applyInArrow(_merge_runs, "row_key long, starts array<long>, stops array<long>")
+    merged = repeated_runs(keyed, length, buckets).groupBy(part).applyInArrow(lean_group(_merge_runs), "row_key long, starts array<long>, stops array<long>")
     runs = stored(merged, "repeated-runs")
     touched = small_enough(runs.select("row_key"))
     kept = keyed.drop("text").withColumn("kept", F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))).withColumn("n_bytes", F.length("kept").cast("long"))
     none = F.lit(0).cast("long")
     same = kept.join(touched, "row_key", "left_anti").withColumns({"n_removed": none, "n_spans": none}).drop("row_key")
     changed = kept.join(touched, "row_key", "left_semi").join(runs, "row_key").drop("row_key")
-    return same.unionByName(changed.mapInArrow(_cut(same.schema), same.schema)).select("row.*", *new)
+    return same.unionByName(changed.mapInArrow(lean_batches(_cut(same.schema)), same.schema)).select("row.*", *new)
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.packed import bucket_count, pack, record_batch, unpack
+from keyflow.llm.packed import bucket_count, lean_batches, lean_group, pack, record_batch, unpack
 from keyflow.llm.storage import small_enough, stored, table
 from keyflow.llm.textbytes import mix, shingle_sets
 
@@ -127,8 +127,8 @@ def _shared_scores(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's set size, and a score that is negative if it can't have a partner."""
     buckets = bucket_count(docs)
     parts = -(-buckets // BUCKETS_PER_PART)
-    counted = shingle_postings(docs, width, percent, buckets).groupBy("bucket").applyInArrow(lambda group: _count_shared(group, parts), _COUNTS)
-    return counted.groupBy("part").applyInArrow(_add_up, "doc_id long, size long, score long")
+    counted = shingle_postings(docs, width, percent, buckets).groupBy("bucket").applyInArrow(lean_group(lambda group: _count_shared(group, parts)), _COUNTS)
+    return counted.groupBy("part").applyInArrow(lean_group(_add_up), "doc_id long, size long, score long")
 
 
 def shingle_postings(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
@@ -143,7 +143,7 @@ def shingle_postings(docs: DataFrame, width: int, percent: int, buckets: int) ->
                     yield record_batch(_POSTINGS, list(_post(ids[i + 1 - len(found) : i + 1], found, percent, buckets)))
                     found, held = [], 0
 
-    return docs.select("doc_id", "text").mapInArrow(post, _POSTINGS)
+    return docs.select("doc_id", "text").mapInArrow(lean_batches(post), _POSTINGS)
 
 
 class PrefixTree:
@@ -259,7 +259,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                     rows = []
             yield record_batch(schema, rows)
 
-    return docs.select("doc_id", "text").mapInArrow(build, schema)
+    return docs.select("doc_id", "text").mapInArrow(lean_batches(build), schema)
 
 
 def _first_shared(sets: DataFrame, percent: int) -> DataFrame:
@@ -277,7 +277,7 @@ def _first_shared(sets: DataFrame, percent: int) -> DataFrame:
                 s = np.frombuffer(data, np.int64)
                 yield pa.record_batch([s, np.full(len(s), doc), np.full(len(s), label), np.full(len(s), len(s))], names=["hash", "doc_id", "label", "size"])
 
-    posted = sets.mapInArrow(items, "hash long, doc_id long, label long, size long")
+    posted = sets.mapInArrow(lean_batches(items), "hash long, doc_id long, label long, size long")
     common = posted.groupBy("hash").agg(F.count("*").alias("uses"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("hash", "uses")
     own = Window.partitionBy("doc_id")
     ranked = posted.join(common, "hash").withColumns({"shared": F.count("*").over(own), "place": F.row_number().over(own.orderBy("uses", "hash"))})
@@ -314,7 +314,7 @@ def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
         found = [np.frombuffer(x, np.uint64) for x in group["hashes"].to_pylist()]
         return pa.Table.from_batches([record_batch("a long, b long", link_block(group["doc_id"].to_pylist(), found, percent, first_part))])
 
-    return pairs.groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
+    return pairs.groupBy("family", "low", "high").applyInArrow(lean_group(link), "a long, b long")
 
 
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -335,7 +335,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 75) -> Da
     sets = stored(_sets(docs.join(likely, "doc_id", "left_semi"), width), "shingle-sets")
     keyed = sets.select("doc_id", "hashes", F.explode(F.array("key_a", "key_b")).alias("key")).withColumn("spread", F.xxhash64("doc_id", "key"))
     blocks = keyed.repartitionByRange("key", "spread").sortWithinPartitions("key", "spread")
-    links = connected_components(blocks.mapInArrow(_block_links(percent), "a long, b long"))
+    links = connected_components(blocks.mapInArrow(lean_batches(_block_links(percent)), "a long, b long"))
     links = connected_components(links.union(_rest(sets, links, percent)))
     return scores.join(links, scores.doc_id == links.node, "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("parent", "doc_id").alias("component_id"))
 
