@@ -10,8 +10,8 @@ four steps, all exact:
    cut are sent, which still bounds the overlap.  Hashes travel packed.
 2. *Prefix trees.*  The remaining sets meet in blocks that share a smallest
    hash.  A block stores its ordered sets in a prefix tree; a search carries
-   the overlap down shared prefixes and leaves a subtree when the remaining
-   lengths can't reach the similarity.  Hot keys are spread over many blocks.
+   the overlaps of many sets down shared prefixes, and a set leaves a subtree
+   when the remaining lengths can't reach the similarity.  Hot keys are spread over many blocks.
 3. *Rest.*  Links between components need a common shingle among the rarest
    that components share.  Documents connected by these form families, and
    each family is compared whole, part by part, with prefix trees again.
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.components import connected_components
+from keyflow.llm.components import connected_components, stars
 from keyflow.llm.packed import bucket_count, lean_batches, lean_group, pack, record_batch, unpack
 from keyflow.llm.storage import small_enough, stored, table
 from keyflow.llm.textbytes import mix, shingle_sets
@@ -37,6 +37,8 @@ SMALL_SET = 200
 CUT = np.uint64(int(0.4 * 2**64))
 #: A prefix tree holds at most so many sets and about so many shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
+#: Bytes that mark which of the sets searched for together have which shingle.
+MARKS = 1 << 25
 #: Shingles that a task posts at once, which bounds its memory.
 HELD_SHINGLES = 1 << 20
 #: The numbers of as many documents meet in one part as so many buckets have text of.
@@ -171,23 +173,44 @@ class PrefixTree:
                 start = k
         return a[depth:end], self.order[low:inner], children, end, min(sizes), max(sizes)
 
-    def search(self, query: np.ndarray, marks: np.ndarray) -> Iterator[int]:
-        """Numbers of the sets whose similarity with ``query`` reaches the percentage; ``marks`` is true at its items."""
-        stack, size, p = [(self.root, 0)], len(query), self.percent
+    def search(self, queries: list[np.ndarray], items: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For sets in the tree, the numbers of the queries whose similarity with them reaches the percentage.
+
+        Queries go down the tree together, so each node is visited once for all
+        that still need it.  Items are below ``items``.
+        """
+        some = max(1, MARKS // max(items, 1))
+        for start in range(0, len(queries), some):
+            for i, found in self._search(queries[start : start + some], items):
+                yield i, found + start
+
+    def _search(self, queries: list[np.ndarray], items: int) -> Iterator[tuple[int, np.ndarray]]:
+        sizes, p = np.array([len(q) for q in queries]), self.percent
+        owner = np.repeat(np.arange(len(queries)), sizes)
+        flat, ends = np.concatenate(queries).astype(np.int64), np.cumsum(sizes)
+        marks = np.zeros((items, len(queries)), np.uint8)
+        marks[flat, owner] = 1
+        flat += owner * items
+        stack = [(self.root, np.arange(len(queries)), np.zeros(len(queries), np.int64))]
         while stack:
-            (run, members, children, depth, least, most), overlap = stack.pop()
-            overlap += int(np.count_nonzero(marks[run]))
-            for i in members:
-                if 100 * overlap >= p * (size + depth - overlap):
-                    yield i
+            (run, members, children, depth, least, most), asked, overlap = stack.pop()
+            for k in range(0, len(run), 255):
+                # Up to 255 marks can be added up in a byte.
+                overlap = overlap + np.add.reduce(marks[run[k : k + 255]], axis=0, dtype=np.uint8)[asked]
+            size = sizes[asked]
+            if members:
+                found = asked[100 * overlap >= p * (size + depth - overlap)]
+                if len(found):
+                    yield from ((i, found) for i in members)
             if children:
-                rest = size - int(np.searchsorted(query, run[-1], side="right")) if len(run) else size
-                best = overlap + min(rest, most - depth)
-                if (100 + p) * best >= p * (size + least):
+                rest = ends[asked] - np.searchsorted(flat, asked * items + int(run[-1]), side="right") if len(run) else size
+                best = overlap + np.minimum(rest, most - depth)
+                near = (100 + p) * best >= p * (size + least)
+                if near.any():
                     for child in children:
                         if child[2] is None:
                             child[2] = self._node(child[0], child[1], depth)
-                        stack.append((child[2], overlap))
+                        stack.append((child[2], asked[near], overlap[near]))
 
 
 def link_block(ids: list[int], sets: list[np.ndarray], percent: int, stored_sets: int | None = None) -> list[tuple[int, int]]:
@@ -195,34 +218,23 @@ def link_block(ids: list[int], sets: list[np.ndarray], percent: int, stored_sets
 
     With ``stored_sets``, the tree holds only so many of the first sets, and only the others look for partners.
     """
-    parent = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
     equal: dict[bytes, int] = {}
-    for i, s in enumerate(sets):
-        parent[i] = equal.setdefault(s.tobytes(), i)
-    own = sorted(equal.values())
-    if len(own) > 1 and stored_sets != 0:
+    same = np.array([equal.setdefault(s.tobytes(), i) for i, s in enumerate(sets)], np.int64)
+    own = np.array(sorted(equal.values()), np.int64)
+    links = [(np.arange(len(ids)), same)]
+    held = len(own) if stored_sets is None else int(np.searchsorted(own, stored_sets))
+    asking = 0 if stored_sets is None else held
+    if len(own) > 1 and held and asking < len(own):
         items, places, counts = np.unique(np.concatenate([sets[i] for i in own]), return_inverse=True, return_counts=True)
         rank = np.empty(len(items), np.uint32)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(items))
         cuts = np.cumsum([len(sets[i]) for i in own])[:-1]
         ranked = [np.sort(x) for x in np.split(rank[places], cuts)]
-        held = len(own) if stored_sets is None else int(np.searchsorted(own, stored_sets))
-        tree, marks = PrefixTree(ranked[:held], percent), np.zeros(len(items), bool)
-        for i, query in enumerate(ranked[0 if stored_sets is None else held :], 0 if stored_sets is None else held):
-            marks[query] = True
-            for j in tree.search(query, marks):
-                parent[root(own[j])] = root(own[i])
-            marks[query] = False
-    least: dict[int, int] = {}
-    for i, x in enumerate(ids):
-        least[root(i)] = min(least.get(root(i), x), x)
-    return [(x, least[root(i)]) for i, x in enumerate(ids) if x != least[root(i)]]
+        for i, found in PrefixTree(ranked[:held], percent).search(ranked[asking:], len(items)):
+            links.append((np.full(len(found), own[i]), own[asking + found]))
+    docs = np.array(ids, np.int64)
+    nodes, least = stars(*(docs[np.concatenate(x)] for x in zip(*links, strict=True)))
+    return list(zip(nodes.tolist(), least.tolist(), strict=True))
 
 
 def _block_links(percent: int):
@@ -300,7 +312,8 @@ def _rest(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     labelled = sets.join(components.select(F.col("node").alias("doc_id"), "parent"), "doc_id", "left").withColumn("label", F.coalesce("parent", "doc_id"))
     # Of equal sets in one component, one is enough.
     one = stored(labelled.withColumn("digest", F.xxhash64("hashes")).dropDuplicates(["label", "digest"]).select("doc_id", "label", "size", "hashes"), "distinct-sets")
-    members = stored(one.join(_families(_first_shared(one, percent)), "doc_id").select("family", "doc_id", "size", "hashes"), "families")
+    first = stored(_first_shared(one, percent), "rare-shingles")
+    members = stored(one.join(_families(first), "doc_id").select("family", "doc_id", "size", "hashes"), "families")
     needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
     parts = members.groupBy("family").agg(F.least(F.count("*"), needed).alias("parts"))
     dealt = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))

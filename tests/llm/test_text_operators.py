@@ -15,7 +15,7 @@ from keyflow.llm.language_profiles import identify_languages, learn_profiles
 from keyflow.llm.license_scan import SENTENCES, scan_licenses
 from keyflow.llm.quality_rules import judge_quality
 from keyflow.llm.repeated_passages import remove_repeated_passages
-from keyflow.llm.shingle_join import link_block, shingle_components
+from keyflow.llm.shingle_join import PrefixTree, link_block, shingle_components
 from keyflow.llm.source_mix import mix_sources
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -89,6 +89,19 @@ def test_block_links_equal_all_pairs(stored_sets):
     assert groups(link_block(list(range(20)), sets, 75, stored_sets)) == groups(links + equal)
 
 
+@pytest.mark.parametrize("marks", [1, 24 * 7, 1 << 20])
+def test_a_tree_is_searched_once_for_many_sets(monkeypatch, marks):
+    monkeypatch.setattr(shingle_join, "MARKS", marks)
+    rng = np.random.default_rng(6)
+    sets = [np.sort(rng.choice(24, rng.integers(12, 24), replace=False)).astype(np.uint32) for _ in range(40)]
+    found = [(i, j) for i, queries in PrefixTree(sets, 75).search(sets, 24) for j in queries]
+    close = [(i, j) for i in range(40) for j in range(40) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))]
+    assert sorted(found) == close
+    if marks == 1 << 20:
+        answers = [i for i, _ in PrefixTree(sets, 75).search(sets, 24)]
+        assert len(answers) == len(set(answers))
+
+
 def test_families_over_several_parts_keep_all_links(spark, monkeypatch):
     rng = random.Random(9)
     words = [f"w{k}" for k in range(60)]
