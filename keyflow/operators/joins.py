@@ -133,7 +133,8 @@ def asof_join(
         "_k", "_b", F.last("_bstate", ignorenulls=True).over(earlier).alias("_carry")
     )
     within = both.filter(F.col("_side") == 1)
-    resolved = within.join(carry, ["_k", "_b"], "inner").withColumn(
+    # This table can have nearly as many rows as there are events: never broadcast it.
+    resolved = within.join(carry.hint("merge"), ["_k", "_b"], "inner").withColumn(
         "_force", F.coalesce(F.col("_in"), F.col("_carry"))
     )
     live = F.col("_force").isNotNull() & ~F.col("_force._deleted")

@@ -1,4 +1,4 @@
-"""Each log is read once per query: executed plans hold as many scans as the query has inputs."""
+"""Executed plans: each log is read once, and no table that grows with the log is broadcast."""
 
 import pytest
 
@@ -19,9 +19,16 @@ SCANS = {
 }
 
 
+def final_plan(result):
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize("query", SCANS, ids=lambda q: q.__name__)
 def test_reads_each_log_once(spark, data_root, query):
-    result = query(spark, f"{data_root}/sf0.001")
-    result.collect()
-    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == SCANS[query]
+    assert final_plan(query(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == SCANS[query]
+
+
+@pytest.mark.parametrize("query", [orders.orders_with_store_asof], ids=lambda q: q.__name__)
+def test_values_of_earlier_buckets_are_not_broadcast(spark, data_root, query):
+    assert "Broadcast" not in final_plan(query(spark, f"{data_root}/sf0.001"))
