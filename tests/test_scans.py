@@ -29,6 +29,6 @@ def test_reads_each_log_once(spark, data_root, query):
     assert final_plan(query(spark, f"{data_root}/sf0.001")).count("FileScan parquet") == SCANS[query]
 
 
-@pytest.mark.parametrize("query", [orders.orders_with_store_asof], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [orders.store_totals_changelog, orders.orders_with_store_asof], ids=lambda q: q.__name__)
 def test_values_of_earlier_buckets_are_not_broadcast(spark, data_root, query):
     assert "Broadcast" not in final_plan(query(spark, f"{data_root}/sf0.001"))
