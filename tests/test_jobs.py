@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.schemas import ENVELOPE
 from keyflow.plans import greetings, orders
 from keyflow.sources import sinks
+from keyflow.streaming import jobs
 from tests.logs import write_log
 from tests.test_orders_golden import BAD_VALUES, STANDARD_ROUND, order, order_rows
 
@@ -78,3 +79,18 @@ def test_text_and_topic_outputs(spark, scratch):
     write_log(spark, scratch, "greeting_log", rows)
     greetings.write_greetings_uppercase(spark, scratch, f"{scratch}/topics")
     assert [r.message for r in spark.read.parquet(f"{scratch}/topics/greetings_uppercase").collect()] == ["HI"]
+
+
+def test_state_has_no_more_parts_than_the_cluster_has_cores(spark, scratch):
+    """Made-up words; each part of the state writes files in every batch."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.createDataFrame([("words", 0, 0, None, "k", "v")], ENVELOPE).write.parquet(f"{scratch}/source")
+    spark.conf.set(name, "50")
+    try:
+        query = jobs.start_word_table(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= spark.sparkContext.defaultParallelism
