@@ -8,6 +8,7 @@ from keyflow.functions.schemas import ENVELOPE
 from keyflow.plans import greetings, orders
 from keyflow.sources import sinks
 from keyflow.streaming import jobs
+from keyflow.streaming.batches import Batch, BatchStore, take_once
 from tests.logs import write_log
 from tests.test_orders_golden import BAD_VALUES, STANDARD_ROUND, order, order_rows
 
@@ -81,6 +82,29 @@ def test_text_and_topic_outputs(spark, scratch):
     assert [r.message for r in spark.read.parquet(f"{scratch}/topics/greetings_uppercase").collect()] == ["HI"]
 
 
+def test_store_totals_count_each_record_once_in_a_log_with_gaps(spark, scratch):
+    """A made-up log with copies in other files, late records and missing offsets."""
+    value = '{"orderId":1,"locationId":"s","finalAmount":1.5,"orderType":"GENERAL"}'
+    parts = [[0, 1, 1, 5, 2000], [1, 3, 5, 2001, 2003], [0, 2, 2000, 2002, 4000]]
+    for offsets in parts:
+        rows = [("orders", p, o, None, "k", value) for p in (0, 1) for o in offsets]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        query = jobs.start_store_totals(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/checkpoint", max_files_per_trigger=1)
+        query.awaitTermination()
+    count = 2 * len({o for offsets in parts for o in offsets})
+    assert [(r.order_count, float(r.revenue)) for r in jobs.totals_table(f"{scratch}/out").read(spark).collect()] == [(count, 1.5 * count)]
+
+
+def test_offsets_stay_known_when_their_runs_are_written_whole(spark, scratch):
+    store, seen = BatchStore(f"{scratch}/seen"), []
+    for batch_id, (first, last, whole) in enumerate([(0, 1500, False), (1400, 2100, True), (0, 2200, False)]):
+        batch = Batch(store, batch_id)
+        ids = spark.range(first, last).selectExpr("'orders' topic", "0 partition", "id offset")
+        seen.append(take_once(batch, ids, whole).count())
+        batch.commit(spark)
+    assert seen == [1500, 600, 100]
+
+
 def test_state_has_no_more_parts_than_the_cluster_has_cores(spark, scratch):
     """Made-up words; each part of the state writes files in every batch."""
     name = "spark.sql.shuffle.partitions"
