@@ -35,7 +35,7 @@ class TableLookup:
         """Take in a batch and emit the events that the watermark has passed, or all if the logs have ended."""
         spark, out = batch.sparkSession, Batch(self.store, batch_id)
         columns = ["topic", "partition", "offset", "timestamp", "key", "value", "ms"]
-        records = take_in_order(out, batch).withColumn("ms", timefn.instant_to_millis("timestamp")).select(columns)
+        records = out.hold(take_in_order(out, batch).withColumn("ms", timefn.instant_to_millis("timestamp")).select(columns))
         clock, held = (self.store.rows(spark, table, batch_id) for table in ("clock", "held"))
         times = records.select("ms") if clock is None else records.select("ms").unionByName(clock.select("ms"))
         last = out.write("clock", times.agg(F.max("ms").alias("ms")), whole=True).first().ms
