@@ -118,3 +118,17 @@ def test_state_has_no_more_parts_than_the_cluster_has_cores(spark, scratch):
     finally:
         spark.conf.set(name, before)
     assert query.lastProgress.stateOperators[0].numShufflePartitions <= spark.sparkContext.defaultParallelism
+
+
+def test_interval_join_keeps_one_state_store_for_both_sides(spark, scratch):
+    """Made-up terms, whose descriptions come after a restart: one in time, one five seconds later."""
+    before = {name: spark.conf.get(name, None) for name in jobs.JOIN_STATE}
+    for topic, seconds in (("alphabet_abbreviations", (1, 1)), ("alphabet_descriptions", (3, 6))):
+        rows = [(topic, 0, i, dt.datetime(2024, 3, 1, 0, 0, s, tzinfo=dt.timezone.utc), "ab"[i], topic) for i, s in enumerate(seconds)]
+        spark.createDataFrame(rows * 2, ENVELOPE).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        query = jobs.start_alphabet_join(spark, f"{scratch}/source", f"{scratch}/out", f"{scratch}/checkpoint", "1 minute")
+        query.awaitTermination()
+        join = query.lastProgress.stateOperators[0]
+        assert join.operatorName == "symmetricHashJoin" and join.numStateStoreInstances == join.numShufflePartitions
+    assert [(r.key, r.abbreviation_offset, r.description_offset) for r in spark.read.parquet(f"{scratch}/out").collect()] == [("a", 0, 0)]
+    assert before == {name: spark.conf.get(name, None) for name in jobs.JOIN_STATE}
